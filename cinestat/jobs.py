@@ -11,11 +11,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cinestat.plans import analyses
+from cinestat import schemas
+from cinestat.plans import analyses, catalogue, quality
+from cinestat.plans import genres as genres_plans
+from cinestat.plans import ratings as ratings_plans
 from cinestat.session import fresh_dir
-from cinestat.sources import read_csv_report, read_table, write_csv_report
+from cinestat.sources import (
+    read_csv_report, read_table, write_csv_report, write_parquet_new,
+)
+from cinestat.sources import versioned
+from cinestat.sources.tables import write_flagged
 
 
 def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -89,3 +96,266 @@ def genre_top_rater_all_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user tied as top rater of a genre, with best and worst movie."""
     ratings, genres, movies = _read(spark, data_dir, "ratings", "movie_genres", "movies")
     return analyses.genre_top_rater(ratings, genres, movies, ties="all")
+
+
+# ------------------------------------------------------------- catalogue ---
+
+def movie_publish_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release year of every listing, read from the date as written."""
+    (movies,) = _read(spark, data_dir, "movies")
+    return catalogue.movie_publish_year(movies)
+
+
+def movie_profit_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentage return on cost of every listing."""
+    (movies,) = _read(spark, data_dir, "movies")
+    return catalogue.movie_profit_pct(movies)
+
+
+def description_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word count of every description."""
+    (movies,) = _read(spark, data_dir, "movies")
+    return catalogue.description_word_count(movies)
+
+
+def year_period_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-year period label of every dated listing."""
+    (movies,) = _read(spark, data_dir, "movies")
+    return catalogue.year_period_label(movies)
+
+
+def movies_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, blank and distinct values per catalogue column."""
+    (movies,) = _read(spark, data_dir, "movies")
+    return catalogue.movies_profile(movies)
+
+
+def repeated_movie_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movie ids listed more than once and whether the listings conflict."""
+    (movies,) = _read(spark, data_dir, "movies")
+    return catalogue.repeated_movie_ids(movies)
+
+
+def catalogue_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One listing per movie id, written as a Parquet table."""
+    (movies,) = _read(spark, data_dir, "movies")
+    path = fresh_dir(spark, "catalogue_deduplicated")
+    write_parquet_new(catalogue.catalogue_deduplicated(movies), path)
+    return spark.read.schema(schemas.MOVIES).parquet(path)
+
+
+def top_k_profit_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most profitable listings of every year."""
+    (movies,) = _read(spark, data_dir, "movies")
+    return catalogue.top_k_profit_by_year(movies)
+
+
+def profit_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit statistics per five-year period."""
+    (movies,) = _read(spark, data_dir, "movies")
+    return catalogue.profit_by_period(movies)
+
+
+def most_popular_movie_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most popular listing of every year."""
+    (movies,) = _read(spark, data_dir, "movies")
+    return catalogue.most_popular_movie_per_year(movies)
+
+
+def yearly_catalogue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings, budgets, income and running time per release year."""
+    (movies,) = _read(spark, data_dir, "movies")
+    return catalogue.yearly_catalogue_summary(movies)
+
+
+# --------------------------------------------------------------- ratings ---
+
+def movie_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating, ratings and raters of every rated movie."""
+    (r,) = _read(spark, data_dir, "ratings")
+    return ratings_plans.movie_mean_rating(r)
+
+
+def user_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating and ratings of every user."""
+    (r,) = _read(spark, data_dir, "ratings")
+    return ratings_plans.user_mean_rating(r)
+
+
+def ratings_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row profile of the ratings table."""
+    (r,) = _read(spark, data_dir, "ratings")
+    return ratings_plans.ratings_profile(r)
+
+
+def repeated_rating_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating rows occurring more than once."""
+    (r,) = _read(spark, data_dir, "ratings")
+    return ratings_plans.repeated_rating_rows(r)
+
+
+def ratings_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All ratings written as Parquet files in one global order.
+
+    Reading the part files in name order gives the order; the returned
+    DataFrame is the written table in that order.
+    """
+    (r,) = _read(spark, data_dir, "ratings")
+    path = fresh_dir(spark, "ratings_sorted_export")
+    write_parquet_new(ratings_plans.ratings_sorted(r), path)
+    return (spark.read.schema(schemas.RATINGS).parquet(path)
+                 .orderBy(*ratings_plans.sorted_export_order()))
+
+
+def current_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest rating per user and movie, upserted into a versioned table."""
+    (r,) = _read(spark, data_dir, "ratings")
+    table = fresh_dir(spark, "current_user_ratings")
+    versioned.upsert(spark, table, ratings_plans.RATING_STATE_SCHEMA, r,
+                     ratings_plans.upsert_rating_state, cluster_by=["user_id"])
+    state = versioned.read_latest(spark, table, ratings_plans.RATING_STATE_SCHEMA)
+    return ratings_plans.current_user_ratings(state)
+
+
+def rating_value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency and share of every rating value."""
+    (r,) = _read(spark, data_dir, "ratings")
+    return ratings_plans.rating_value_histogram(r)
+
+
+def monthly_rating_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, users, movies and mean rating per UTC month."""
+    (r,) = _read(spark, data_dir, "ratings")
+    return ratings_plans.monthly_rating_activity(r)
+
+
+def movie_rating_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last rating time, ratings and active days per movie."""
+    (r,) = _read(spark, data_dir, "ratings")
+    return ratings_plans.movie_rating_timeline(r)
+
+
+# ---------------------------------------------------------------- genres ---
+
+def distinct_genre_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genre bridge without repeated pairs."""
+    (g,) = _read(spark, data_dir, "movie_genres")
+    return genres_plans.distinct_genre_pairs(g)
+
+
+def genre_movie_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies per genre, and how many of them are catalogued."""
+    g, m = _read(spark, data_dir, "movie_genres", "movies")
+    return genres_plans.genre_movie_counts(g, m)
+
+
+def genre_pair_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies carrying each pair of genres."""
+    (g,) = _read(spark, data_dir, "movie_genres")
+    return genres_plans.genre_pair_cooccurrence(g)
+
+
+def user_genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings, lowest and highest rating per genre and user."""
+    r, g = _read(spark, data_dir, "ratings", "movie_genres")
+    return genres_plans.user_genre_rating_stats(r, g)
+
+
+def users_above_rating_pct_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre, the share of raters whose genre mean is above 3.0."""
+    r, g = _read(spark, data_dir, "ratings", "movie_genres")
+    return genres_plans.users_above_rating_pct_by_genre(r, g)
+
+
+def user_favourite_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's most rated genre."""
+    r, g = _read(spark, data_dir, "ratings", "movie_genres")
+    return genres_plans.user_favourite_genre(r, g)
+
+
+def genre_top_raters_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most active raters of every genre."""
+    r, g, m = _read(spark, data_dir, "ratings", "movie_genres", "movies")
+    return genres_plans.genre_top_raters_top_k(r, g, m)
+
+
+def enriched_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating with its movie's genres, title and popularity."""
+    r, g, m = _read(spark, data_dir, "ratings", "movie_genres", "movies")
+    return genres_plans.enriched_ratings(r, g, m)
+
+
+def movie_rating_percentile_in_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentile rank of every movie's mean rating within its genres."""
+    r, g = _read(spark, data_dir, "ratings", "movie_genres")
+    return genres_plans.movie_rating_percentile_in_genre(r, g)
+
+
+def top_rated_movie_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best rated movie of every genre among movies rated ten times or more."""
+    r, g = _read(spark, data_dir, "ratings", "movie_genres")
+    return genres_plans.top_rated_movie_per_genre(r, g)
+
+
+def genre_year_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating per genre and release year."""
+    r, g, m = _read(spark, data_dir, "ratings", "movie_genres", "movies")
+    return genres_plans.genre_year_rating_trend(r, g, m)
+
+
+def description_length_by_genre_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Description length per genre and five-year period."""
+    m, g = _read(spark, data_dir, "movies", "movie_genres")
+    return genres_plans.description_length_by_genre_period(m, g)
+
+
+def genre_by_period_movie_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies per genre with one column per period of 2000-2019."""
+    m, g = _read(spark, data_dir, "movies", "movie_genres")
+    return genres_plans.genre_by_period_movie_pivot(m, g)
+
+
+def genre_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movie counts by genre and year with subtotals and a grand total."""
+    m, g = _read(spark, data_dir, "movies", "movie_genres")
+    return genres_plans.genre_year_rollup(m, g)
+
+
+# --------------------------------------------------------------- quality ---
+
+def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings of movies missing from the catalogue."""
+    r, m = _read(spark, data_dir, "ratings", "movies")
+    return quality.orphan_ratings(r, m)
+
+
+def orphan_genre_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre pairs of movies missing from the catalogue."""
+    g, m = _read(spark, data_dir, "movie_genres", "movies")
+    return quality.orphan_genre_pairs(g, m)
+
+
+def unrated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogued movies nobody has rated."""
+    m, r = _read(spark, data_dir, "movies", "ratings")
+    return quality.unrated_movies(m, r)
+
+
+def quarantine_bad_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate ratings: write the validated and quarantined rows in one
+    pass and return the quarantined rows with their reason."""
+    r, m = _read(spark, data_dir, "ratings", "movies")
+    path = fresh_dir(spark, "ratings_validated")
+    write_flagged(quality.flag_ratings(r, m), path)
+    return (spark.read.parquet(path).where(F.col("status") == "quarantined")
+                 .select(*ratings_plans.RATING_COLUMNS, "reason"))
+
+
+def quarantine_bad_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the catalogue: write validated and quarantined listings in
+    one pass and return the quarantined ones with their reason."""
+    (m,) = _read(spark, data_dir, "movies")
+    path = fresh_dir(spark, "movies_validated")
+    write_flagged(quality.flag_movies(m), path)
+    return (spark.read.parquet(path).where(F.col("status") == "quarantined")
+                 .select("movie_id", "title", "publish_date", "reason"))

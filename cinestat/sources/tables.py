@@ -88,3 +88,48 @@ def _regex_literal(text: str) -> str:
 def write_parquet_new(df: DataFrame, path: str) -> None:
     """Write a Parquet table, failing if anything exists at ``path``."""
     df.write.mode("errorifexists").parquet(path)
+
+
+def write_flagged(df: DataFrame, path: str, reason_col: str = "reason") -> None:
+    """Write rows flagged by a validation in one pass, split by status.
+
+    Rows with a NULL ``reason_col`` land under ``status=valid`` and the
+    others under ``status=quarantined``, so the validated table and the
+    quarantine table come from a single evaluation of the checks. Readers
+    select one side with a filter on ``status``, which prunes the other
+    folder.
+    """
+    status = F.when(F.col(reason_col).isNull(), F.lit("valid")).otherwise(F.lit("quarantined"))
+    df.withColumn("status", status).write.mode("errorifexists").partitionBy("status").parquet(path)
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything exists at ``path`` on its file system."""
+    fs, p = _hadoop_fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Version numbers under ``table_dir`` whose write completed.
+
+    A versioned table is a folder of ``v=<n>`` snapshots; a snapshot counts
+    once Spark has written its ``_SUCCESS`` marker, so a write that died
+    half-way is ignored.
+    """
+    fs, root = _hadoop_fs(spark, table_dir)
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("v=") and name[2:].isdigit():
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                found.append(int(name[2:]))
+    return sorted(found)
