@@ -21,8 +21,8 @@ from cinestat.session import fresh_dir
 from cinestat.sources import (
     read_csv_report, read_table, write_csv_report, write_parquet_new,
 )
-from cinestat.sources import versioned
-from cinestat.sources.tables import write_flagged
+from cinestat.sources import feed, versioned
+from cinestat.sources.tables import read_lines_split, write_flagged
 
 
 def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -359,3 +359,46 @@ def quarantine_bad_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     write_flagged(quality.flag_movies(m), path)
     return (spark.read.parquet(path).where(F.col("status") == "quarantined")
                  .select("movie_id", "title", "publish_date", "reason"))
+
+
+# ------------------------------------------------------------------ feed ---
+
+def _ingest(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """Class one target's feed lines in one pass, written split by status;
+    return the records and keep the rejected lines as the quarantine."""
+    (lines,) = _read(spark, data_dir, "feed_lines")
+    spec = feed.FEEDS[target]
+    path = fresh_dir(spark, f"ingest_{target}")
+    write_flagged(feed.classify_lines(feed.feed_lines_of(lines, spec), spec)
+                  .where(F.col("status") != "skipped"), path)
+    return (spark.read.parquet(path).where(F.col("status") == "valid")
+                 .select("line_id", *[f.name for f in spec.fields]))
+
+
+def ingest_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed movie rows from the feed's movie files."""
+    return _ingest(spark, data_dir, "movies")
+
+
+def ingest_genre_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed movie/genre pairs from the feed's genre files."""
+    return _ingest(spark, data_dir, "movie_genres")
+
+
+def ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rating rows from the feed's rating files."""
+    return _ingest(spark, data_dir, "ratings")
+
+
+def convert_feed_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert the feed into Parquet tables; return the per-file report."""
+    (lines,) = _read(spark, data_dir, "feed_lines")
+    return feed.convert_feed(spark, lines, fresh_dir(spark, "feed_tables"))
+
+
+def split_rating_lines_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating feed lines cut at every comma, quotes ignored."""
+    (lines,) = _read(spark, data_dir, "feed_lines")
+    rating_lines = lines.where(F.col("file_name").startswith("ratings_"))
+    return read_lines_split(rating_lines, "line", ",", 4).select(
+        "line_id", "field1", "field2", "field3", "field4")
