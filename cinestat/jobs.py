@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cinestat import schemas
-from cinestat.plans import analyses, catalogue, quality
+from cinestat.plans import analyses, catalogue, quality, reports
+from cinestat.plans import sql as sql_plans
 from cinestat.plans import genres as genres_plans
 from cinestat.plans import ratings as ratings_plans
 from cinestat.session import fresh_dir
@@ -22,7 +23,7 @@ from cinestat.sources import (
     read_csv_report, read_table, write_csv_report, write_parquet_new,
 )
 from cinestat.sources import feed, versioned
-from cinestat.sources.tables import read_lines_split, write_flagged
+from cinestat.sources.tables import read_csv_inferred, read_lines_split, write_flagged
 
 
 def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -402,3 +403,51 @@ def split_rating_lines_by_position(spark: SparkSession, data_dir: str) -> DataFr
     rating_lines = lines.where(F.col("file_name").startswith("ratings_"))
     return read_lines_split(rating_lines, "line", ",", 4).select(
         "line_id", "field1", "field2", "field3", "field4")
+
+
+# ------------------------------------------------------- reports and SQL ---
+
+def csv_report_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the catalogue as one headered CSV file ordered by movie_id and
+    read it back with the catalogue schema."""
+    (movies,) = _read(spark, data_dir, "movies")
+    path = fresh_dir(spark, "movies_report")
+    write_csv_report(movies, path, ["movie_id"])
+    return read_csv_report(spark, path, schemas.MOVIES)
+
+
+def sql_view_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drama description length per period, answered in SQL."""
+    movies, genres = _read(spark, data_dir, "movies", "movie_genres")
+    return sql_plans.description_length_by_period_sql(spark, movies, genres)
+
+
+def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five analyses written as CSV reports into one fresh folder."""
+    return reports.run_all_reports(spark, data_dir, fresh_dir(spark, "reports"))
+
+
+def infer_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read each target's feed files as headerless CSV with inferred types.
+
+    The lines of each target are stored as text files, then read back by
+    the CSV reader with type inference and positional names (``_c0``...).
+    Returns, per target and column, the inferred type and the number of
+    non-NULL values.
+    """
+    (lines,) = _read(spark, data_dir, "feed_lines")
+    base = fresh_dir(spark, "feed_files")
+    out = None
+    for target, spec in feed.FEEDS.items():
+        path = f"{base}/{target}"
+        feed.feed_lines_of(lines, spec).select("line").write.text(path)
+        df = read_csv_inferred(spark, path)
+        counts = df.agg(*[F.count(c).alias(c) for c in df.columns])
+        rows = counts.select(F.explode(F.array(*[
+            F.struct(F.lit(target).alias("target"), F.lit(i).alias("position"),
+                     F.lit(c).alias("column_name"), F.lit(t.simpleString()).alias("data_type"),
+                     F.col(c).alias("non_null"))
+            for i, (c, t) in enumerate((f.name, f.dataType) for f in df.schema.fields)])).alias("r")
+        ).select("r.*")
+        out = rows if out is None else out.unionByName(rows)
+    return out
