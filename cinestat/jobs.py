@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cinestat import schemas
-from cinestat.plans import analyses, catalogue, quality, reports
+from cinestat.plans import analyses, catalogue, quality, reports, timeseries
 from cinestat.plans import sql as sql_plans
 from cinestat.plans import genres as genres_plans
 from cinestat.plans import ratings as ratings_plans
@@ -451,3 +451,23 @@ def infer_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         ).select("r.*")
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+# ----------------------------------------------------------- time series ---
+
+def user_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating sessions of every user (gaps over thirty minutes split them)."""
+    (r,) = _read(spark, data_dir, "ratings")
+    return timeseries.user_rating_sessions(r)
+
+
+def movie_running_rating_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily and running rating counts and running mean per movie."""
+    (r,) = _read(spark, data_dir, "ratings")
+    return timeseries.movie_running_rating_count(r)
+
+
+def movie_rolling_mean_30d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty-day rolling mean rating per movie and rating day."""
+    (r,) = _read(spark, data_dir, "ratings")
+    return timeseries.movie_rolling_mean(r, 30)
