@@ -14,7 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cinestat import schemas
-from cinestat.plans import analyses, catalogue, quality, reports, timeseries
+from cinestat.plans import (
+    analyses, approx, catalogue, quality, reports, timeseries,
+)
 from cinestat.plans import sql as sql_plans
 from cinestat.plans import genres as genres_plans
 from cinestat.plans import ratings as ratings_plans
@@ -471,3 +473,29 @@ def movie_rolling_mean_30d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty-day rolling mean rating per movie and rating day."""
     (r,) = _read(spark, data_dir, "ratings")
     return timeseries.movie_rolling_mean(r, 30)
+
+
+# ----------------------------------------------------------- approximate ---
+
+def approx_distinct_users_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct raters per genre."""
+    r, g = _read(spark, data_dir, "ratings", "movie_genres")
+    return approx.approx_distinct_users_per_genre(r, g)
+
+
+def approx_rating_median_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median rating per genre."""
+    r, g = _read(spark, data_dir, "ratings", "movie_genres")
+    return approx.approx_rating_median_per_genre(r, g)
+
+
+def approx_frequent_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies holding at least one percent of all ratings."""
+    (r,) = _read(spark, data_dir, "ratings")
+    return approx.approx_frequent_movies(r)
+
+
+def approx_users_above_rating_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of users whose mean rating is above 3.0."""
+    (r,) = _read(spark, data_dir, "ratings")
+    return approx.approx_users_above_rating_pct(r)
