@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cinestat import schemas
+from cinestat import schemas, streaming
 from cinestat.plans import (
     analyses, approx, catalogue, quality, reports, timeseries,
 )
@@ -499,3 +499,66 @@ def approx_users_above_rating_pct(spark: SparkSession, data_dir: str) -> DataFra
     """Share of users whose mean rating is above 3.0."""
     (r,) = _read(spark, data_dir, "ratings")
     return approx.approx_users_above_rating_pct(r)
+
+
+# ------------------------------------------------------------- streaming ---
+# The ratings table is read as a file stream and each query runs until it
+# has processed every present file, as a scheduled incremental job would.
+# Results are read from the last completed batch.
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = fresh_dir(spark, name)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def _ratings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streaming.rating_stream(spark, data_dir, glob="ratings.parquet")
+
+
+def genre_rating_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre rating summary maintained over the ratings stream."""
+    (g,) = _read(spark, data_dir, "movie_genres")
+    out, chk = _stream_dirs(spark, "genre_rating_summary_stream")
+    streaming.run_to_end(streaming.start_genre_rating_summary(
+        _ratings_stream(spark, data_dir), g, out, chk))
+    return streaming.latest_result(spark, out).orderBy("genre")
+
+
+def daily_rating_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings, raters and mean rating per UTC day over the stream."""
+    out, chk = _stream_dirs(spark, "daily_rating_counts_stream")
+    streaming.run_to_end(streaming.start_daily_rating_counts(
+        _ratings_stream(spark, data_dir), out, chk))
+    return streaming.latest_result(spark, out).orderBy("day")
+
+
+def daily_rating_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings per UTC day, each day closed a day after its end."""
+    out, chk = _stream_dirs(spark, "daily_rating_counts_watermarked")
+    streaming.run_to_end(streaming.start_daily_rating_counts_watermarked(
+        _ratings_stream(spark, data_dir), out, chk))
+    return spark.read.parquet(out).orderBy("day")
+
+
+def hourly_top_movies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most rated movies of every hour, over the stream."""
+    out, chk = _stream_dirs(spark, "hourly_top_movies_stream")
+    streaming.run_to_end(streaming.start_hourly_top_movies(
+        _ratings_stream(spark, data_dir), out, chk))
+    return streaming.latest_result(spark, out).orderBy("hour_start", "rank")
+
+
+def ratings_stream_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings stream without exact repeats, appended to Parquet."""
+    out, chk = _stream_dirs(spark, "ratings_stream_deduplicated")
+    streaming.run_to_end(streaming.start_deduplicated_ratings(
+        _ratings_stream(spark, data_dir), out, chk))
+    return spark.read.schema(schemas.RATINGS).parquet(out)
+
+
+def users_above_rating_pct_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of users with a mean rating above 3.0, over the stream."""
+    out, chk = _stream_dirs(spark, "users_above_rating_pct_stream")
+    streaming.run_to_end(streaming.start_users_above_rating_pct(
+        _ratings_stream(spark, data_dir), out, chk))
+    return streaming.latest_result(spark, out)
