@@ -2,12 +2,13 @@
 
 from cinestat.sources.tables import (
     TABLE_NAMES, read_table, read_tables, read_csv_typed, read_csv_inferred,
-    read_lines_split, write_parquet_new,
+    read_lines_split, write_parquet_new, write_csv_table, csv_to_parquet,
 )
 from cinestat.sources.reports import write_csv_report, read_csv_report
 
 __all__ = [
     "TABLE_NAMES", "read_table", "read_tables", "read_csv_typed",
     "read_csv_inferred", "read_lines_split", "write_parquet_new",
+    "write_csv_table", "csv_to_parquet",
     "write_csv_report", "read_csv_report",
 ]

@@ -133,3 +133,28 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
             if fs.exists(marker):
                 found.append(int(name[2:]))
     return sorted(found)
+
+
+def write_csv_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a table as headerless, quoted CSV part files (the feed format).
+
+    NULL is an empty field and the empty string ``""``; text keeps its
+    leading and trailing blanks.
+    """
+    (df.write.mode(mode).option("escape", '"').option("ignoreLeadingWhiteSpace", "false")
+       .option("ignoreTrailingWhiteSpace", "false").csv(path))
+
+
+def csv_to_parquet(spark: SparkSession, src_dir: str, dst_dir: str,
+                   names: tuple[str, ...] = TABLE_NAMES, mode: str = "errorifexists",
+                   multi_line: bool = False) -> None:
+    """Convert headerless CSV tables ``<src_dir>/<name>.csv`` into Parquet
+    tables ``<dst_dir>/<name>.parquet`` with the fixed schemas.
+
+    The default mode fails if a target exists. Each conversion is one scan
+    and one write, with no shuffle.
+    """
+    for name in names:
+        df = read_csv_typed(spark, f"{src_dir.rstrip('/')}/{name}.csv", schemas.BY_NAME[name],
+                            multi_line=multi_line)
+        df.write.mode(mode).parquet(f"{dst_dir.rstrip('/')}/{name}.parquet")
