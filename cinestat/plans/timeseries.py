@@ -1,11 +1,10 @@
 """Time series over rating times: sessions, running totals, rolling means.
 
-Windows here are never partitioned by a user or movie alone over raw rows,
+Windows here are never partitioned by a user or movie over raw rows,
 because one user or movie may hold a large share of all ratings. Ratings
-are first reduced per (movie, day) or per (user, second), and windows run
-either over those daily rows (at most one per calendar day) or inside
-fixed time buckets, so every window partition has a size bounded by the
-calendar, not by the data.
+are first reduced per (movie, day) or per (user, time bucket), and windows
+run over those rows, at most one per day or bucket, so every window
+partition has a size bounded by the calendar, not by the data.
 """
 
 from __future__ import annotations
@@ -65,44 +64,36 @@ def user_rating_sessions(ratings: DataFrame, gap: int = 1800) -> DataFrame:
     """Each user's rating sessions: maximal runs of ratings in which each
     time is at most ``gap`` seconds after the previous one.
 
-    Sessions are found without ordering a whole user in one task:
+    Sessions are found without ordering a user's raw rows in one task. Cut
+    time into ``gap``-second buckets: two times in one bucket are less than
+    ``gap`` apart, so a session can only start at the first time of a
+    bucket, and it does exactly when the user has no rating in the previous
+    bucket or the gap from that bucket's last time is over ``gap``. So:
 
-    1. ratings collapse to distinct (user, second) points with row counts;
-    2. points fall into ``gap``-second buckets; the point before a point is
-       either earlier in its bucket or the last point of the previous
-       bucket, so a window inside each bucket (at most ``gap`` points) and
-       a join to the previous bucket's last point decide which points
-       start a session;
-    3. a point's session start is the latest start at or before it: inside
-       its bucket, or carried over from earlier buckets by a window over
-       the user's buckets (bounded by the time span, not the data);
-    4. raw rows join their point's session and aggregate per session.
+    1. ratings reduce (map-side) to one row per (user, bucket) with its
+       first and last time;
+    2. one window over each user's buckets (at most one row per bucket, a
+       size bounded by the calendar, not by the data) marks the buckets
+       that start a session and carries the latest start forward;
+    3. raw rows join their bucket's session start and aggregate per session.
 
     The result does not depend on the order in which rows arrive.
     """
-    rows = ratings.where(F.col("rated_at").isNotNull()).select("user_id", "movie_id", "rated_at")
-    points = (rows.groupBy("user_id", "rated_at").agg(F.count(F.lit(1)).alias("n"))
-                  .withColumn("bucket", F.floor(F.col("rated_at") / F.lit(gap))))
-    in_bucket = Window.partitionBy("user_id", "bucket").orderBy("rated_at")
-    bucket_last = (points.groupBy("user_id", "bucket").agg(F.max("rated_at").alias("prev_last"))
-                         .withColumn("bucket", F.col("bucket") + 1))
-    prev = F.coalesce(F.lag("rated_at").over(in_bucket), F.col("prev_last"))
-    starts = (points.join(bucket_last, ["user_id", "bucket"], "left")
-                    .withColumn("is_start", prev.isNull() | (F.col("rated_at") - prev > F.lit(gap))))
-    running = Window.partitionBy("user_id", "bucket").orderBy("rated_at").rowsBetween(
-        Window.unboundedPreceding, 0)
-    starts = starts.withColumn(
-        "start_in_bucket", F.max(F.when(F.col("is_start"), F.col("rated_at"))).over(running))
-    bucket_starts = starts.groupBy("user_id", "bucket").agg(
-        F.max(F.when(F.col("is_start"), F.col("rated_at"))).alias("last_start"))
-    carried = Window.partitionBy("user_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    bucket_starts = bucket_starts.withColumn(
-        "carried_start", F.last("last_start", ignorenulls=True).over(carried))
-    mapping = (starts.join(bucket_starts.select("user_id", "bucket", "carried_start"),
-                           ["user_id", "bucket"])
-                     .select("user_id", "rated_at",
-                             F.coalesce("start_in_bucket", "carried_start").alias("session_start")))
-    return (rows.join(mapping, ["user_id", "rated_at"])
+    rows = (ratings.where(F.col("rated_at").isNotNull())
+                   .select("user_id", "movie_id", "rated_at",
+                           ((F.col("rated_at") - F.pmod("rated_at", F.lit(gap))) / F.lit(gap))
+                           .cast("bigint").alias("bucket")))
+    buckets = rows.groupBy("user_id", "bucket").agg(
+        F.min("rated_at").alias("first"), F.max("rated_at").alias("last"))
+    by_bucket = Window.partitionBy("user_id").orderBy("bucket")
+    starts_here = (F.lag("bucket").over(by_bucket).isNull()
+                   | (F.lag("bucket").over(by_bucket) != F.col("bucket") - 1)
+                   | (F.col("first") - F.lag("last").over(by_bucket) > F.lit(gap)))
+    carried = by_bucket.rowsBetween(Window.unboundedPreceding, 0)
+    sessions = (buckets.withColumn("start", F.when(starts_here, F.col("first")))
+                       .withColumn("session_start", F.last("start", ignorenulls=True).over(carried))
+                       .select("user_id", "bucket", "session_start"))
+    return (rows.join(sessions, ["user_id", "bucket"])
                 .groupBy("user_id", "session_start")
                 .agg(F.max("rated_at").alias("session_end"),
                      F.count(F.lit(1)).alias("rating_count"),
