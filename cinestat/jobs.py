@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cinestat import schemas, streaming
 from cinestat.plans import (
-    analyses, approx, catalogue, quality, reports, timeseries,
+    analyses, approx, catalogue, models, quality, reports, timeseries,
 )
 from cinestat.plans import sql as sql_plans
 from cinestat.plans import genres as genres_plans
@@ -562,3 +562,43 @@ def users_above_rating_pct_stream(spark: SparkSession, data_dir: str) -> DataFra
     streaming.run_to_end(streaming.start_users_above_rating_pct(
         _ratings_stream(spark, data_dir), out, chk))
     return streaming.latest_result(spark, out)
+
+
+# ---------------------------------------------------------------- models ---
+
+def baseline_rating_biases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regularised user and movie rating biases (lambda = 10)."""
+    (r,) = _read(spark, data_dir, "ratings")
+    return models.baseline_rating_biases(spark, r)
+
+
+def rating_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold out each active user's latest rating, fit biases plus latent
+    factors on the rest, save the model and predict the held-out ratings."""
+    (r,) = _read(spark, data_dir, "ratings")
+    train, test = models.latest_rating_split(r)
+    model = models.fit_rating_model(spark, train)
+    model.save(fresh_dir(spark, "rating_factor_model"))
+    return model.predict(test.select("user_id", "movie_id", F.col("rating").alias("actual"))) \
+                .select("user_id", "movie_id", "actual", "predicted")
+
+
+def genre_from_description_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn to tell Drama movies from their descriptions on movies whose id
+    is not a multiple of 5, save the model and score the others."""
+    m, g = _read(spark, data_dir, "movies", "movie_genres")
+    examples = models.description_examples(m, g)
+    held_out = F.pmod(F.col("movie_id"), F.lit(5)) == 0
+    model = models.fit_description_classifier(examples.where(~held_out))
+    model.write().overwrite().save(fresh_dir(spark, "genre_from_description_model"))
+    return models.score_descriptions(model, examples.where(held_out))
+
+
+def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group users by their share of ratings per genre (k-means, k = 8)."""
+    r, g = _read(spark, data_dir, "ratings", "movie_genres")
+    shares, names = models.genre_shares(r, g)
+    cols = [f"g{i}" for i in range(len(names))]
+    model, clustered = models.fit_taste_clusters(shares, cols)
+    model.write().overwrite().save(fresh_dir(spark, "user_taste_clusters"))
+    return clustered.select("user_id", "cluster", "rating_count")

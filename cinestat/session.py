@@ -74,3 +74,19 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing path under the work folder for one job run."""
     base = work_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint()`` has a folder and return it.
+
+    Uses the context's checkpoint folder, else ``spark.checkpoint.dir``,
+    else a ``checkpoints`` folder under the work folder (see ``work_dir``).
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    folder = configured or f"{work_dir(spark).rstrip('/')}/checkpoints"
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir()
