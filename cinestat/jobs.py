@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cinestat import schemas, streaming
 from cinestat.plans import (
-    analyses, approx, catalogue, models, quality, reports, timeseries,
+    analyses, approx, catalogue, models, quality, reports, similarity, timeseries,
 )
 from cinestat.plans import sql as sql_plans
 from cinestat.plans import genres as genres_plans
@@ -602,3 +602,9 @@ def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     model, clustered = models.fit_taste_clusters(shares, cols)
     model.write().overwrite().save(fresh_dir(spark, "user_taste_clusters"))
     return clustered.select("user_id", "cluster", "rating_count")
+
+
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most similar movies of every movie with 20 or more raters."""
+    (r,) = _read(spark, data_dir, "ratings")
+    return similarity.similar_movies(r)
