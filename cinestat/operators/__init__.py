@@ -2,9 +2,10 @@
 
 from cinestat.operators.grouping import (
     top_n_per_group, top_ties_per_group, share_of_groups, distinct_pairs,
+    percent_rank_by_range,
 )
 
 __all__ = [
     "top_n_per_group", "top_ties_per_group", "share_of_groups",
-    "distinct_pairs",
+    "distinct_pairs", "percent_rank_by_range",
 ]

@@ -61,3 +61,32 @@ def share_of_groups(df: DataFrame, keys: Sequence[str], value: str,
 def distinct_pairs(genres: DataFrame) -> DataFrame:
     """The movie/genre bridge with repeated pairs removed."""
     return genres.select("movie_id", "genre").distinct()
+
+
+def percent_rank_by_range(df: DataFrame, group: str, order: str, out_col: str = "pct_rank",
+                          partitions: int | None = None) -> DataFrame:
+    """``percent_rank()`` of ``order`` within each ``group``, without putting
+    a whole group into one task.
+
+    Rows are range-partitioned on (group, order), so equal keys share a
+    partition and partitions hold consecutive key ranges. A row's rank is
+    1 + the rows of its group in earlier partitions (from a table with one
+    row per partition and group) + the rows before it in its own partition
+    (a window inside the partition). The result is
+    (rank - 1) / (n - 1), or 0 for a group of one row.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n_parts, group, order)
+                .withColumn("__part", F.spark_partition_id()))
+    per_part = ranged.groupBy(group, "__part").agg(F.count(F.lit(1)).alias("__rows"))
+    before = Window.partitionBy(group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(
+        group, "__part",
+        F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__before"),
+        F.sum("__rows").over(Window.partitionBy(group)).alias("__n"))
+    local = Window.partitionBy(group, "__part").orderBy(order)
+    ranked = ranged.withColumn("__local", F.rank().over(local)).join(offsets, [group, "__part"])
+    pct = F.when(F.col("__n") > 1,
+                 (F.col("__before") + F.col("__local") - 1) / (F.col("__n") - 1)).otherwise(F.lit(0.0))
+    return ranked.withColumn(out_col, pct).drop("__part", "__local", "__before", "__n")
