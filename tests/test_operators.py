@@ -50,3 +50,17 @@ def test_share_of_groups(spark):
     df = spark.createDataFrame(rows, "user_id long, rating double")
     got = share_of_groups(df, ["user_id"], "rating", 3.0).collect()
     assert got[0].pct_users == 100.0 * 1 / 3
+
+
+def test_salted_join_equals_plain_join(spark):
+    # Made-up facts: one key holds most rows; the dimension has two rows
+    # for some keys and none for others.
+    facts = [(1 if i % 3 else (i % 7) + 2, i, float(i)) for i in range(300)]
+    dims = [(1, "a"), (1, "b"), (2, "c"), (4, "d"), (9, "z")]
+    f = spark.createDataFrame(facts, "k long, u long, v double")
+    d = spark.createDataFrame(dims, "k long, g string")
+    from cinestat.operators import salted_join
+    for salts in (1, 4, 16):
+        got = sorted(tuple(r) for r in salted_join(f, d, "k", ["u"], salts).select("k", "u", "v", "g").collect())
+        want = sorted(tuple(r) for r in f.join(d, "k").select("k", "u", "v", "g").collect())
+        assert got == want
