@@ -22,11 +22,17 @@ SALTS = 16
 
 
 def salted_join(fact: DataFrame, dim: DataFrame, key: str | Sequence[str],
-                spread: Sequence[str], salts: int = SALTS) -> DataFrame:
-    """Inner join of ``fact`` and ``dim`` on ``key``, each key's fact rows
-    spread over ``salts`` tasks by a hash of the ``spread`` columns."""
+                spread: Sequence[str], salts: int = SALTS, how: str = "inner") -> DataFrame:
+    """Join ``fact`` to ``dim`` on ``key``, each key's fact rows spread over
+    ``salts`` tasks by a hash of the ``spread`` columns.
+
+    ``how`` is "inner", "left", "left_semi" or "left_anti": every fact row
+    meets exactly the dimension rows of its key, so each keeps its meaning.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type {how!r}")
     keys = [key] if isinstance(key, str) else list(key)
     salted_fact = fact.withColumn(
         "__salt", F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(salts)).cast("int"))
     salted_dim = dim.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted_fact.join(salted_dim, keys + ["__salt"]).drop("__salt")
+    return salted_fact.join(salted_dim, keys + ["__salt"], how).drop("__salt")

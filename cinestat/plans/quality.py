@@ -1,7 +1,9 @@
 """Data quality checks: orphans, unrated movies and quarantine rules.
 
 Checks against the catalogue use the distinct set of catalogued movie ids,
-so a movie listed twice can never duplicate a fact row.
+so a movie listed twice can never duplicate a fact row. Rating checks join
+salted, so a movie holding a large share of all ratings is spread over
+many tasks.
 """
 
 from __future__ import annotations
@@ -9,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from cinestat.functions import on_half_star_scale, publish_date_value
+from cinestat.operators import salted_join
 from cinestat.plans.catalogue import MOVIE_COLUMNS
 from cinestat.plans.ratings import RATING_COLUMNS
 
@@ -19,7 +22,8 @@ def _catalogued_ids(movies: DataFrame) -> DataFrame:
 
 def orphan_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings whose movie_id is not in the catalogue, every row kept."""
-    return ratings.join(_catalogued_ids(movies), "movie_id", "left_anti").select(*RATING_COLUMNS)
+    return salted_join(ratings, _catalogued_ids(movies), "movie_id", ["user_id", "rated_at"],
+                       how="left_anti").select(*RATING_COLUMNS)
 
 
 ORPHAN_RATINGS_SQL = """
@@ -66,7 +70,7 @@ def flag_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     and re-ratings are not flagged.
     """
     known = _catalogued_ids(movies).withColumn("__known", F.lit(True))
-    joined = ratings.join(known, "movie_id", "left")
+    joined = salted_join(ratings, known, "movie_id", ["user_id", "rated_at"], how="left")
     reason = (F.when(F.col("rating").isNull(), F.lit("null_rating"))
                .when(~on_half_star_scale("rating"), F.lit("off_scale"))
                .when(F.col("rated_at").isNull(), F.lit("null_time"))
