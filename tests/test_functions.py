@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from cinestat.functions import (
     is_blank, on_half_star_scale, period_label, profit_pct, publish_year, utc_day,
     utc_hour_start, utc_month, word_count,
@@ -97,6 +95,10 @@ def test_utc_buckets_ignore_session_time_zone(spark):
 
 
 def test_utc_hour_start(spark):
-    df = spark.createDataFrame([(7200 + 59,), (1400000000,)], "s long")
-    got = [r[0] for r in df.select(F.unix_timestamp(utc_hour_start("s"))).collect()]
-    assert got == [7200, 1400000000 - 1400000000 % 3600]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(7200 + 59,), (1400000000,), (-1,)], "s long")
+        got = [r[0] for r in df.select(utc_hour_start("s")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [dt.datetime(1970, 1, 1, 2), dt.datetime(2014, 5, 13, 16), dt.datetime(1969, 12, 31, 23)]
