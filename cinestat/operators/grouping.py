@@ -13,6 +13,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from cinestat.session import ensure_checkpoint_dir
+
 
 def _cols(items: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in items]
@@ -69,7 +71,8 @@ def percent_rank_by_range(df: DataFrame, group: str, order: str, out_col: str =
     a whole group into one task.
 
     Rows are range-partitioned on (group, order), so equal keys share a
-    partition and partitions hold consecutive key ranges. A row's rank is
+    partition and partitions hold consecutive key ranges; the partitioned
+    rows are checkpointed once. A row's rank is
     1 + the rows of its group in earlier partitions (from a table with one
     row per partition and group) + the rows before it in its own partition
     (a window inside the partition). The result is
@@ -77,8 +80,13 @@ def percent_rank_by_range(df: DataFrame, group: str, order: str, out_col: str =
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(spark)
+    # The partition id is stored with the rows (checkpoint) so that the
+    # counts and the local ranks below read one and the same partitioning;
+    # re-evaluating the range partitioning could move rows between ranges.
     ranged = (df.repartitionByRange(n_parts, group, order)
-                .withColumn("__part", F.spark_partition_id()))
+                .withColumn("__part", F.spark_partition_id())
+                .checkpoint())
     per_part = ranged.groupBy(group, "__part").agg(F.count(F.lit(1)).alias("__rows"))
     before = Window.partitionBy(group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select(
