@@ -1,4 +1,4 @@
-"""DuckDB expressions shared by the reference SQL that tests compare with.
+"""DuckDB expressions shared by the checking statements that tests compare with.
 
 Each query that can be stated in SQL keeps that statement next to its
 DataFrame code; these fragments spell the common column rules once.

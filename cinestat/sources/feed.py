@@ -214,7 +214,7 @@ def convert_feed(spark, feed_lines: DataFrame, out_dir: str) -> DataFrame:
     return out.orderBy("file_name")
 
 
-# -------------------------------------------------------- reference SQL ---
+# --------------------------------------------------- DuckDB statements ---
 
 _SQL_FIELD = r'"(?:[^"]|"")*"|[^",]*'
 

@@ -1,4 +1,4 @@
-"""Run reference SQL with DuckDB over a folder of Parquet tables."""
+"""Run checking SQL with DuckDB over a folder of Parquet tables."""
 
 from __future__ import annotations
 
