@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cinestat import schemas, streaming
 from cinestat.plans import (
-    analyses, approx, catalogue, models, quality, reports, similarity, timeseries,
+    activity, analyses, approx, catalogue, models, quality, reports, similarity, timeseries,
 )
 from cinestat.plans import sql as sql_plans
 from cinestat.plans import genres as genres_plans
@@ -608,3 +608,23 @@ def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most similar movies of every movie with 20 or more raters."""
     (r,) = _read(spark, data_dir, "ratings")
     return similarity.similar_movies(r)
+
+
+# -------------------------------------------------------------- activity ---
+
+def weekly_rating_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings per UTC weekday and hour."""
+    (r,) = _read(spark, data_dir, "ratings")
+    return activity.weekly_rating_rhythm(r)
+
+
+def user_activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users and ratings per power-of-two band of rating activity."""
+    (r,) = _read(spark, data_dir, "ratings")
+    return activity.user_activity_histogram(r)
+
+
+def polarizing_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three movies with the most divided ratings in every genre."""
+    r, g = _read(spark, data_dir, "ratings", "movie_genres")
+    return genres_plans.polarizing_movies_per_genre(r, g)
