@@ -16,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
@@ -24,6 +25,15 @@ DEFAULT_CONF = {
 WORK_DIR_CONF = "cinestat.work.dir"
 
 
+def shuffle_partitions_for(shuffle_bytes: int, target_bytes: int = 256 << 20,
+                           cores: int = 1) -> int:
+    """A starting ``spark.sql.shuffle.partitions`` for a job that shuffles
+    about ``shuffle_bytes``: partitions of ``target_bytes`` that fit in an
+    executor task's memory, and at least three per core. Adaptive
+    execution then coalesces partitions that turn out small."""
+    return max(3 * cores, -(-shuffle_bytes // target_bytes))
+
+
 def build_session(app_name: str = "cinestat", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the package defaults applied.
