@@ -219,8 +219,9 @@ def convert_feed(spark, feed_lines: DataFrame, out_dir: str) -> DataFrame:
 _SQL_FIELD = r'"(?:[^"]|"")*"|[^",]*'
 
 
-def feed_records_sql(target: str) -> str:
-    """DuckDB statement of the records of one target, for tests."""
+def _feed_sql_parts(target: str) -> tuple[str, list[str], str, str]:
+    """(parsed-lines CTE, typed columns, skip condition, record condition)
+    of one target, in DuckDB's dialect."""
     spec = FEEDS[target]
     n = len(spec.fields)
     typed, checks = [], []
@@ -236,25 +237,45 @@ def feed_records_sql(target: str) -> str:
         typed.append(f"CASE WHEN {v} <> '' THEN {conv} END AS {f.name}")
         ok = f"({v} = '' AND {str(not f.required).lower()}) OR ({v} <> '' AND ({conv}) IS NOT NULL)"
         checks.append(f"({ok})")
-    return f"""
+    cte = f"""
 WITH l AS (
-  SELECT line_id, regexp_replace(line, '\\r$', '') AS t FROM feed_lines
+  SELECT line_id, file_name, regexp_replace(line, '\\r$', '') AS t FROM feed_lines
   WHERE starts_with(file_name, '{spec.prefix}')
 ), p AS (
-  SELECT line_id, t, CASE WHEN regexp_full_match(t, '(?:{_SQL_FIELD})(?:,(?:{_SQL_FIELD}))*')
+  SELECT line_id, file_name, t, CASE WHEN regexp_full_match(t, '(?:{_SQL_FIELD})(?:,(?:{_SQL_FIELD}))*')
     THEN list_transform(regexp_extract_all(',' || t, ',({_SQL_FIELD})', 1),
       lambda f: CASE WHEN starts_with(f, '"') THEN replace(substr(f, 2, length(f) - 2), '""', '"') ELSE f END)
     END AS fs FROM l
-)
-SELECT line_id, {", ".join(typed)} FROM p
-WHERE t <> '' AND coalesce(fs[1], split_part(t, ',', 1)) <> '{spec.header}'
-  AND fs IS NOT NULL AND len(fs) = {n} AND {" AND ".join(checks)}
-"""
+)"""
+    skip = f"(t = '' OR coalesce(fs[1], split_part(t, ',', 1)) = '{spec.header}')"
+    record = f"(fs IS NOT NULL AND len(fs) = {n} AND {' AND '.join(checks)})"
+    return cte, typed, skip, record
+
+
+def feed_records_sql(target: str) -> str:
+    """DuckDB statement of the records of one target, for tests."""
+    cte, typed, skip, record = _feed_sql_parts(target)
+    return f"{cte}\nSELECT line_id, {', '.join(typed)} FROM p WHERE NOT {skip} AND {record}\n"
+
+
+def feed_report_sql() -> str:
+    """DuckDB statement of the per-file conversion report, for tests."""
+    parts = []
+    for target in FEEDS:
+        cte, _, skip, record = _feed_sql_parts(target)
+        parts.append(f"""SELECT * FROM ({cte}
+SELECT file_name, '{target}' AS target, count(*) AS lines,
+  count(*) FILTER (WHERE {skip}) AS skipped,
+  count(*) FILTER (WHERE NOT {skip} AND coalesce({record}, false)) AS records,
+  count(*) FILTER (WHERE NOT {skip} AND NOT coalesce({record}, false)) AS rejected
+FROM p GROUP BY file_name)""")
+    return "\nUNION ALL\n".join(parts) + "\nORDER BY file_name\n"
 
 
 INGEST_MOVIE_LINES_SQL = feed_records_sql("movies")
 INGEST_GENRE_LINES_SQL = feed_records_sql("movie_genres")
 INGEST_RATING_LINES_SQL = feed_records_sql("ratings")
+CONVERT_FEED_TO_PARQUET_SQL = feed_report_sql()
 
 SPLIT_RATING_LINES_BY_POSITION_SQL = """
 SELECT line_id,
