@@ -529,7 +529,7 @@ def daily_rating_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out, chk = _stream_dirs(spark, "daily_rating_counts_stream")
     streaming.run_to_end(streaming.start_daily_rating_counts(
         _ratings_stream(spark, data_dir), out, chk))
-    return streaming.latest_result(spark, out).orderBy("day")
+    return streaming.daily_rating_counts_result(spark, out).orderBy("day")
 
 
 def daily_rating_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,10 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streaming state (seen rows, per-key totals) can outgrow executor
+    # memory; RocksDB keeps it on local disk with checkpointed changelogs.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 WORK_DIR_CONF = "cinestat.work.dir"

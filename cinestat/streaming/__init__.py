@@ -5,7 +5,9 @@ Spark's checkpointed state store and writes its result from
 ``foreachBatch`` into a folder named after the batch id. A batch that is
 replayed after a stop overwrites its own folder with the same rows, so a
 restart never counts a row twice, and the latest folder always holds the
-result so far.
+result so far. Where the state has one entry per movie or user, batches
+report only the keys they changed and the result moves by the difference
+(``cinestat.streaming.state``).
 """
 
 from cinestat.streaming.ratings import (
@@ -13,7 +15,7 @@ from cinestat.streaming.ratings import (
     start_genre_rating_summary, start_daily_rating_counts,
     start_daily_rating_counts_watermarked, start_hourly_top_movies,
     start_deduplicated_ratings, start_users_above_rating_pct,
-    start_late_rating_detection,
+    start_late_rating_detection, daily_rating_counts_result,
 )
 from cinestat.streaming.ingest import start_rating_file_ingest
 
@@ -22,5 +24,5 @@ __all__ = [
     "start_genre_rating_summary", "start_daily_rating_counts",
     "start_daily_rating_counts_watermarked", "start_hourly_top_movies",
     "start_deduplicated_ratings", "start_users_above_rating_pct",
-    "start_late_rating_detection", "start_rating_file_ingest",
+    "start_late_rating_detection", "start_rating_file_ingest", "daily_rating_counts_result",
 ]

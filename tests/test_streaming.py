@@ -155,3 +155,21 @@ def test_upserts_in_batches_equal_one_pass(spark, arrivals):
         all_rows = all_rows.unionAll(c)
     assert normalise(ratings_plans.current_user_ratings(state).collect()) == normalise(
         ratings_plans.current_user_ratings(ratings_plans.rating_state(all_rows)).collect())
+
+
+def test_daily_counts_stream_equals_batch(spark, arrivals, tmp_path):
+    _, _, chunks = arrivals
+    all_rows = chunks[0]
+    for c in chunks[1:]:
+        all_rows = all_rows.unionAll(c)
+    out, chk, landing = (str(tmp_path / n) for n in ("out", "chk", "landing"))
+    feed_all(spark, None, chunks, streaming.start_daily_rating_counts, out, chk, landing)
+    got = streaming.daily_rating_counts_result(spark, out).collect()
+    days = {}
+    for r in all_rows.where("rating IS NOT NULL AND rated_at IS NOT NULL").collect():
+        d = days.setdefault(r.rated_at // 86400, [0, set(), 0.0])
+        d[0] += 1
+        d[1].add(r.user_id)
+        d[2] += r.rating
+    want = [(dt.date(1970, 1, 1) + dt.timedelta(days=k), n, len(u), s / n) for k, (n, u, s) in days.items()]
+    assert normalise(got) == normalise(want)
