@@ -69,3 +69,17 @@ def approx_users_above_rating_pct(ratings: DataFrame, threshold: float = 3.0) ->
     cheap as any estimate; the share is therefore computed exactly.
     """
     return share_of_groups(ratings, ["user_id"], "rating", threshold, "pct_users")
+
+
+# These two estimates are computed exactly, so their DuckDB statements are
+# the exact values.
+APPROX_USERS_ABOVE_RATING_PCT_SQL = """
+WITH u AS (SELECT user_id, avg(rating) AS m FROM ratings WHERE rating IS NOT NULL GROUP BY user_id)
+SELECT 100.0 * count(*) FILTER (WHERE m > 3.0) / nullif(count(*), 0) AS pct_users FROM u
+"""
+
+APPROX_FREQUENT_MOVIES_SQL = """
+WITH c AS (SELECT movie_id, count(*) AS c FROM ratings WHERE rating IS NOT NULL GROUP BY movie_id)
+SELECT movie_id, CAST(c AS DOUBLE) AS est_count FROM c
+WHERE c >= 0.01 * (SELECT sum(c) FROM c) ORDER BY movie_id
+"""
