@@ -155,6 +155,7 @@ def _halves(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def similar_signatures(rows: pa.Table) -> pa.Table:
     """Links between the documents of a bucket with near signatures."""
+    rows = rows.sort_by("node")          # so that links of many buckets lead to the same few documents
     ids = rows["node"].to_numpy()
     packed = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(len(ids), -1)
     packed = np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).view(np.uint64)
@@ -165,6 +166,7 @@ def similar_signatures(rows: pa.Table) -> pa.Table:
 
 def similar_sets(rows: pa.Table) -> pa.Table:
     """Links between documents whose whole sets are similar enough."""
+    rows = rows.sort_by("node")
     ids = rows["node"].to_numpy()
     sets = [shingles(text.as_py()) for text in rows["text"]]
     sizes = np.array([len(s) for s in sets])
@@ -174,7 +176,7 @@ def similar_sets(rows: pa.Table) -> pa.Table:
     owners, columns = owners[order], columns[order]
     left, right = _halves(rows)
     shared = np.zeros((len(left), len(right)), np.float32)
-    width = max(1, (1 << 23) // len(sets))            # at most 32 MB of matrix at a time
+    width = min(len(values), max(1, (1 << 23) // len(sets)))      # at most 32 MB of matrix at a time
     for begin in range(0, len(values), width):
         part = slice(*np.searchsorted(columns, (begin, begin + width)))
         matrix = np.zeros((len(sets), width), np.float32)
@@ -217,7 +219,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     nodes = same.select(F.col("doc_id").alias("node"), "keys", "signature")
 
     buckets = nodes.select("node", F.explode("keys").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("bucket")
+    # Close documents meet in most bands; buckets with the same members, told
+    # by count and two combined hashes, need comparing once.
+    shared = (buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("x"),
+                                            F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("y"))
+              .where(F.col("n") > 1).groupBy("n", "x", "y").agg(F.min("bucket").alias("bucket")).select("bucket"))
     members = stored(buckets.join(shared, "bucket"), "buckets").join(nodes.select("node", "signature"), "node")
     near = block_pairs(members, "bucket").groupBy("bucket", "first", "second").applyInArrow(similar_signatures, LINK)
     families = connected_components(near)
