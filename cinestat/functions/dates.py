@@ -55,8 +55,6 @@ def utc_month(epoch_seconds: Column | str) -> Column:
 
 
 def utc_hour_start(epoch_seconds: Column | str) -> Column:
-    """The time truncated to the whole UTC hour, as a TIMESTAMP_NTZ holding
-    the UTC wall-clock time, so it reads the same in every time zone."""
+    """The instant at which the UTC hour of a time began."""
     s = F.col(epoch_seconds) if isinstance(epoch_seconds, str) else epoch_seconds
-    return F.timestamp_add("SECOND", s - F.pmod(s, F.lit(3600)),
-                           F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.timestamp_seconds(s - F.pmod(s, F.lit(3600)))

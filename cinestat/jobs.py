@@ -349,8 +349,8 @@ def quarantine_bad_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     pass and return the quarantined rows with their reason."""
     r, m = _read(spark, data_dir, "ratings", "movies")
     path = fresh_dir(spark, "ratings_validated")
-    write_flagged(quality.flag_ratings(r, m), path)
-    return (spark.read.parquet(path).where(F.col("status") == "quarantined")
+    written = write_flagged(quality.flag_ratings(r, m), path)
+    return (written.where(F.col("status") == "quarantined")
                  .select(*ratings_plans.RATING_COLUMNS, "reason"))
 
 
@@ -359,8 +359,8 @@ def quarantine_bad_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     one pass and return the quarantined ones with their reason."""
     (m,) = _read(spark, data_dir, "movies")
     path = fresh_dir(spark, "movies_validated")
-    write_flagged(quality.flag_movies(m), path)
-    return (spark.read.parquet(path).where(F.col("status") == "quarantined")
+    written = write_flagged(quality.flag_movies(m), path)
+    return (written.where(F.col("status") == "quarantined")
                  .select("movie_id", "title", "publish_date", "reason"))
 
 
@@ -372,9 +372,9 @@ def _ingest(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     (lines,) = _read(spark, data_dir, "feed_lines")
     spec = feed.FEEDS[target]
     path = fresh_dir(spark, f"ingest_{target}")
-    write_flagged(feed.classify_lines(feed.feed_lines_of(lines, spec), spec)
-                  .where(F.col("status") != "skipped"), path)
-    return (spark.read.parquet(path).where(F.col("status") == "valid")
+    written = write_flagged(feed.classify_lines(feed.feed_lines_of(lines, spec), spec)
+                            .where(F.col("status") != "skipped"), path)
+    return (written.where(F.col("status") == "valid")
                  .select("line_id", *[f.name for f in spec.fields]))
 
 
@@ -439,11 +439,14 @@ def infer_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     (lines,) = _read(spark, data_dir, "feed_lines")
     base = fresh_dir(spark, "feed_files")
-    out = None
+    out = spark.createDataFrame(
+        [], "target string, position int, column_name string, data_type string, non_null bigint")
     for target, spec in feed.FEEDS.items():
         path = f"{base}/{target}"
         feed.feed_lines_of(lines, spec).select("line").write.text(path)
         df = read_csv_inferred(spark, path)
+        if not df.columns:      # no lines, so no columns to describe
+            continue
         counts = df.agg(*[F.count(c).alias(c) for c in df.columns])
         rows = counts.select(F.explode(F.array(*[
             F.struct(F.lit(target).alias("target"), F.lit(i).alias("position"),
@@ -451,7 +454,7 @@ def infer_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
                      F.col(c).alias("non_null"))
             for i, (c, t) in enumerate((f.name, f.dataType) for f in df.schema.fields)])).alias("r")
         ).select("r.*")
-        out = rows if out is None else out.unionByName(rows)
+        out = out.unionByName(rows)
     return out
 
 

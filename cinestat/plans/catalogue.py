@@ -81,8 +81,10 @@ def movies_profile(movies: DataFrame) -> DataFrame:
         F.count_if(F.col("value").isNull()).alias("null_count"),
         F.count_if(F.col("blank")).alias("blank_count"),
         F.count_distinct("value").alias("distinct_count"))
-    order = F.array_position(F.array(*[F.lit(n) for n in MOVIE_COLUMNS]), F.col("column_name"))
-    return prof.orderBy(order).select("column_name", "null_count", "blank_count", "distinct_count")
+    # Every column has a row, also when the table has none.
+    names = movies.sparkSession.createDataFrame(list(enumerate(MOVIE_COLUMNS)), "place int, column_name string")
+    return names.join(prof, "column_name", "left").orderBy("place").select("column_name", *[
+        F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("null_count", "blank_count", "distinct_count")])
 
 
 _WS = r"[\t-\r\x1c-\x1f\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*"

@@ -193,9 +193,9 @@ def convert_feed(spark, feed_lines: DataFrame, out_dir: str) -> DataFrame:
     reports = []
     for target, spec in FEEDS.items():
         staging = f"{base}/_staging/{target}"
-        (classify_lines(feed_lines_of(feed_lines, spec), spec)
-            .write.mode("errorifexists").partitionBy("status").parquet(staging))
-        staged = spark.read.parquet(staging)
+        classified = classify_lines(feed_lines_of(feed_lines, spec), spec)
+        classified.write.mode("errorifexists").partitionBy("status").parquet(staging)
+        staged = spark.read.schema(classified.schema).parquet(staging)
         (staged.where(F.col("status") == "record")
                .select(*[F.col(f.name).cast(_TYPES[f.kind]) for f in spec.fields])
                .write.mode("errorifexists").parquet(f"{base}/{target}"))

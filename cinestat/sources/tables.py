@@ -90,17 +90,19 @@ def write_parquet_new(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def write_flagged(df: DataFrame, path: str, reason_col: str = "reason") -> None:
+def write_flagged(df: DataFrame, path: str, reason_col: str = "reason") -> DataFrame:
     """Write rows flagged by a validation in one pass, split by status.
 
     Rows with a NULL ``reason_col`` land under ``status=valid`` and the
     others under ``status=quarantined``, so the validated table and the
     quarantine table come from a single evaluation of the checks. Readers
     select one side with a filter on ``status``, which prunes the other
-    folder.
+    folder. Returns the written table, which may be empty.
     """
     status = F.when(F.col(reason_col).isNull(), F.lit("valid")).otherwise(F.lit("quarantined"))
-    df.withColumn("status", status).write.mode("errorifexists").partitionBy("status").parquet(path)
+    flagged = df.withColumn("status", status)
+    flagged.write.mode("errorifexists").partitionBy("status").parquet(path)
+    return df.sparkSession.read.schema(flagged.schema).parquet(path)
 
 
 def _hadoop_fs(spark: SparkSession, path: str):

@@ -97,3 +97,10 @@ def test_taste_clusters_assign_every_rater_once(spark, data_root):
               .join(genres.select("movie_id").distinct(), "movie_id").select("user_id").collect()}
     assert sorted(r.user_id for r in got) == sorted(raters)
     assert all(0 <= r.cluster < 8 for r in got)
+
+
+def test_biases_that_do_not_converge_are_an_error(spark):
+    rows = [(u, m, float((u * m) % 5 + 1), 1) for u in range(12) for m in range(9) if (u + m) % 3]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_at long")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        models.fit_biases(spark, ratings, max_rounds=1)
