@@ -21,7 +21,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     known = stored(links.groupBy("a").agg(F.least("a", F.min("b")).alias("root")).select(
         F.col("a").alias("node"), "root"), "components")
     while True:
-        heard = links.join(known.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "root")
+        heard = (links.join(known.withColumnRenamed("node", "b"), "b")
+                 .groupBy(F.col("a").alias("node")).agg(F.min("root").alias("root")))
         # What a node learns is passed on to the root it had before, and every
         # node then takes over the root of its root.
         told = heard.join(known.withColumnRenamed("root", "old"), "node")
