@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cinestat import schemas, streaming
 from cinestat.plans import (
-    activity, analyses, approx, catalogue, models, quality, reports, similarity, timeseries,
+    activity, analyses, approx, catalogue, feed_matches, keywords, models, quality, reports, similarity, timeseries,
 )
 from cinestat.plans import sql as sql_plans
 from cinestat.plans import genres as genres_plans
@@ -613,8 +613,34 @@ def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.similar_movies(r)
 
 
+def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten movies for every user, by similarity to those they like."""
+    (r,) = _read(spark, data_dir, "ratings")
+    return similarity.movie_recommendations(r)
+
+
+# ------------------------------------------------------------ catalogue text ---
+
+def genre_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most characteristic description words of every genre."""
+    movies, genres = _read(spark, data_dir, "movies", "movie_genres")
+    return keywords.genre_keywords(movies, genres)
+
+
+def feed_movies_in_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed movies whose title the catalogue already lists."""
+    lines, movies = _read(spark, data_dir, "feed_lines", "movies")
+    return feed_matches.feed_movies_in_catalogue(feed.parse_feed(lines, "movies"), movies)
+
+
 # -------------------------------------------------------------- activity ---
 
+def rater_retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users still rating, by month of their first rating and months since."""
+    (r,) = _read(spark, data_dir, "ratings")
+    return activity.rater_retention_by_cohort(r)
+
+
 def weekly_rating_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings per UTC weekday and hour."""
     (r,) = _read(spark, data_dir, "ratings")

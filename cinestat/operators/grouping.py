@@ -65,6 +65,22 @@ def distinct_pairs(genres: DataFrame) -> DataFrame:
     return genres.select("movie_id", "genre").distinct()
 
 
+def numbered(df: DataFrame, out_col: str) -> DataFrame:
+    """``df`` with its rows numbered from 0 without gaps, in no fixed order.
+
+    Rows are checkpointed with their partition and place in it; a table with
+    one row per partition then says how many rows come before each.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    placed = (df.withColumn("__part", F.spark_partition_id())
+                .withColumn("__place", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)).checkpoint())
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows")).select(
+        "__part", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__before"))
+    return (placed.join(F.broadcast(offsets), "__part")
+                  .withColumn(out_col, F.col("__before") + F.col("__place")).drop("__part", "__place", "__before"))
+
+
 def percent_rank_by_range(df: DataFrame, group: str, order: str, out_col: str = "pct_rank",
                           partitions: int | None = None) -> DataFrame:
     """``percent_rank()`` of ``order`` within each ``group``, without putting

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from cinestat.functions import utc_day
 
@@ -64,3 +64,39 @@ SELECT CAST(1 AS BIGINT) << k AS min_ratings, (CAST(1 AS BIGINT) << (k + 1)) - 1
        count(*) AS users, sum(n) AS ratings
 FROM b GROUP BY k ORDER BY 1
 """
+
+
+def rater_retention_by_cohort(ratings: DataFrame) -> DataFrame:
+    """Of the users whose first rating fell in one month (the cohort), how
+    many rated again in each later month: cohort ('YYYY-MM'), months_since,
+    cohort_size, active_users, retention_pct.
+
+    Rows without a rating or a time are ignored. A user is reduced to the
+    set of months they rated in before anything is shuffled.
+    """
+    day = utc_day("rated_at")
+    month = F.year(day) * 12 + F.month(day) - 1
+    users = (ratings.where(F.col("rating").isNotNull() & F.col("rated_at").isNotNull())
+                    .groupBy("user_id").agg(F.collect_set(month).alias("months")))
+    active = (users.select(F.array_min("months").alias("first"), F.explode("months").alias("month"))
+                   .groupBy("first", "month").agg(F.count(F.lit(1)).alias("active_users")))
+    # Every user of a cohort rated in its first month.
+    size = F.max(F.when(F.col("month") == F.col("first"), F.col("active_users"))).over(Window.partitionBy("first"))
+    return (active.withColumn("cohort_size", size)
+                  .select(F.format_string("%04d-%02d", F.floor(F.col("first") / 12), F.col("first") % 12 + 1).alias("cohort"),
+                          (F.col("month") - F.col("first")).alias("months_since"), "cohort_size", "active_users",
+                          (F.lit(100.0) * F.col("active_users") / F.col("cohort_size")).alias("retention_pct"))
+                  .orderBy("cohort", "months_since"))
+
+
+RATER_RETENTION_BY_COHORT_SQL = """
+WITH m AS (SELECT DISTINCT user_id, date_trunc('month', make_timestamp(rated_at * 1000000)) AS month
+           FROM ratings WHERE rating IS NOT NULL AND rated_at IS NOT NULL),
+c AS (SELECT user_id, min(month) AS first FROM m GROUP BY user_id),
+s AS (SELECT first, count(*) AS cohort_size FROM c GROUP BY first),
+a AS (SELECT first, month, count(*) AS active_users
+      FROM m JOIN c ON m.user_id IS NOT DISTINCT FROM c.user_id GROUP BY first, month)
+SELECT strftime(first, '%Y-%m') AS cohort, CAST(date_diff('month', first, month) AS INTEGER) AS months_since,
+       cohort_size, active_users, 100.0 * active_users / cohort_size AS retention_pct
+FROM a JOIN s USING (first) ORDER BY 1, 2
+"""

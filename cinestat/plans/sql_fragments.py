@@ -13,10 +13,10 @@ YEAR = (
 # Percentage return on cost, for rows with cost > 0 and income present.
 PROFIT = "(CAST({i} - {c} AS DOUBLE) / CAST({c} AS DOUBLE) * 100)"
 
-# Number of runs of characters outside the white space set.
-WORDS = (
-    r"CAST(len(regexp_extract_all({c}, '[^\t-\r\x1c-\x1f\x20\x{85}\x{a0}\x{1680}"
-    r"\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+')) AS INTEGER)"
+# Runs of characters outside the white space set.
+RUNS = (
+    r"regexp_extract_all({c}, '[^\t-\r\x1c-\x1f\x20\x{85}\x{a0}\x{1680}"
+    r"\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+')"
 )
 
 # Five-year period label aligned on 2000.
@@ -34,8 +34,13 @@ def profit(cost: str = "cost", income: str = "income") -> str:
     return PROFIT.format(c=cost, i=income)
 
 
+def runs(col: str = "description") -> str:
+    return RUNS.replace("{c}", col)
+
+
 def words(col: str = "description") -> str:
-    return WORDS.replace("{c}", col)
+    """Number of runs."""
+    return f"CAST(len({runs(col)}) AS INTEGER)"
 
 
 def period(year_expr: str) -> str:

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from cinestat import schemas
@@ -157,6 +157,17 @@ def parse_feed(feed_lines: DataFrame, target: str) -> DataFrame:
                       .select("line_id", *[f.name for f in spec.fields]))
 
 
+def read_feed_files(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Typed records of one target, read from headerless CSV files at
+    ``path`` (a file, a folder or a pattern)."""
+    spec = FEEDS[target]
+    none = F.lit(None)
+    lines = spark.read.schema("line string").text(path, lineSep="\n").select(
+        none.cast("bigint").alias("line_id"), none.cast("string").alias("file_name"),
+        none.cast("int").alias("line_no"), "line")
+    return classify_lines(lines, spec).where(F.col("status") == "record").select(*[f.name for f in spec.fields])
+
+
 def rejected_lines(feed_lines: DataFrame, target: str) -> DataFrame:
     """Malformed lines of one target with file, position and reason."""
     spec = FEEDS[target]

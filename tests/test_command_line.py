@@ -43,3 +43,16 @@ def test_convert_csv_then_read(spark, scratch):
     back = read_tables(spark, dst)
     assert back["movies"].schema == schemas.MOVIES
     assert normalise(back["ratings"].collect()) == normalise(tables["ratings"].collect())
+
+
+def test_job_from_csv_to_one_ordered_report(spark, scratch):
+    tables = fixture_tables.tables(spark)
+    src, out = os.path.join(scratch, "csv"), os.path.join(scratch, "report")
+    for name in ("ratings", "movie_genres"):
+        write_csv_table(tables[name], os.path.join(src, f"{name}.csv"))
+    main(["job", "genre_rating_summary", "--data", src, "--format", "csv", "--out", out, "--out-format", "csv"])
+    (report,) = glob.glob(os.path.join(out, "*.csv"))
+    with open(report, encoding="utf-8") as f:
+        lines = f.read().splitlines()
+    assert lines[0] == "genre,avg_rating,movie_count"
+    assert [line.split(",")[0] for line in lines[1:]] == ["Comedy", "Drama"]

@@ -104,3 +104,15 @@ def test_biases_that_do_not_converge_are_an_error(spark):
     ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_at long")
     with pytest.raises(RuntimeError, match="did not converge"):
         models.fit_biases(spark, ratings, max_rounds=1)
+
+
+def test_factor_model_takes_ids_beyond_32_bits(spark):
+    far = 1 << 40
+    rows = [(far + u, far * 2 + m, float((u + m) % 5 + 1), u * 10 + m) for u in range(6) for m in range(7)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_at long")
+    train, test = models.latest_rating_split(ratings)
+    model = models.fit_rating_model(spark, train, max_iter=2)
+    unseen = spark.createDataFrame([(1, 2)], "user_id long, movie_id long")
+    got = model.predict(test.select("user_id", "movie_id").unionByName(unseen)).collect()
+    assert {r.user_id for r in got} == {far + u for u in range(6)} | {1}
+    assert all(0.5 <= r.predicted <= 5.0 for r in got)
