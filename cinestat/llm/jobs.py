@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cinestat.llm import pieces, token_files
-from cinestat.llm.common import read_table
+from cinestat.llm.common import read_table, stored
 from cinestat.session import fresh_dir
 
 END_ID = 1
@@ -31,11 +31,12 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, and whether they decode to
-    its text (a literal word mark decodes to a blank)."""
+    its text (a literal word mark decodes to a blank). The ids are written
+    first and decoded as read back, so no task encodes and decodes at once."""
     model = pieces.PieceModel(tokenizer_file("piece_bpe_32k.model"))
     docs = read_table(spark, data_dir, "documents")
     marked = docs.select(F.struct("doc_id", F.xxhash64(F.translate(
         F.coalesce("text", F.lit("")), pieces.BLANK, " ")).alias("digest")).alias("row"), "text")
-    coded = pieces.encode_texts(marked, model, key="row")
+    coded = stored(pieces.encode_texts(marked, model, key="row"), "document_pieces")
     return coded.select("row.doc_id", F.size("ids").cast("bigint").alias("n_pieces"), "ids",
                         (F.xxhash64(pieces.decode_pieces(F.col("ids"), model)) == F.col("row.digest")).alias("decodes"))
