@@ -7,9 +7,12 @@ hardly anyone else, so the corpus is used to tell how much a word discloses:
     disclosure(word, entity) = pointwise information between them
                                / information of the entity itself
 
-counted in documents. It is 1 when the word only occurs with that entity and 0
-when the two are unrelated. Words near an entity in at least ``MIN_DOCS``
-different texts whose disclosure reaches ``MAX_DISCLOSURE`` become spans too.
+counted in texts. It is 1 when the word only occurs with that entity and 0
+when the two are unrelated. Every word of a text with an entity is scored, also
+when either occurs in that text alone. Since few texts prove little, each word
+counts as if it had been in ``UNSEEN`` more texts without the entity: a word of
+a single text discloses much in a large corpus, and less in a small one. Words
+whose disclosure reaches ``MAX_DISCLOSURE`` become spans too.
 ``sanitise`` replaces entities by their kind and removes such words.
 
 Positions count code points, ends are exclusive. Null texts count as empty.
@@ -31,10 +34,10 @@ CARD = r"[0-9](?:[\x20-]?[0-9]){11,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ["email", "ip", "card", "phone", "term"]
 
-NEAR_CHARS = 60
-MIN_DOCS = 3
 MAX_DISCLOSURE = 0.9
-WORD = r"(?<=[^\p{L}])\p{L}{4,}(?=[^\p{L}])"
+UNSEEN = 0.5
+LETTER = r"[\p{L}\p{M}]"
+BETWEEN_WORDS = r"[^\p{L}\p{M}]+"
 
 
 def _digits(value: Column) -> Column:
@@ -58,48 +61,58 @@ def entities(text: Column) -> Column:
     return F.concat(match_spans(text, EMAIL, "email"), addresses, cards, phones)
 
 
-def near_words(text: Column, spans: Column) -> Column:
-    """Words within ``NEAR_CHARS`` of an entity, outside of all entities."""
-    def around(entity: Column) -> Column:
-        first = F.greatest(entity["start"] - NEAR_CHARS, F.lit(0))
-        nearby = F.substring(text, (first + 1).cast("int"), (entity["end"] + NEAR_CHARS - first).cast("int"))
-        return F.transform(match_spans(nearby, WORD, "term"), lambda w: F.struct(
-            F.xxhash64(entity["value"]).alias("entity"), F.lower(w["value"]).alias("word"),
-            (w["start"] + first).alias("start"), (w["end"] + first).alias("end"), w["value"].alias("value")))
-
-    words = F.flatten(F.transform(spans, around))
-    return F.filter(words, lambda w: ~F.exists(spans, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
-
-
-def disclosing_words(docs: DataFrame, near: DataFrame) -> DataFrame:
-    """(entity, word) pairs above the disclosure threshold. ``near`` has one
-    row per text, entity and nearby word."""
-    total = docs.count()
-    together = near.distinct().groupBy("entity", "word").agg(F.count("*").alias("both")).where(F.col("both") >= MIN_DOCS)
-    with_entity = near.select("entity", "digest").distinct().groupBy("entity").agg(F.count("*").alias("of_entity"))
-    with_word = (docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
-                 .groupBy("word").agg(F.count("*").alias("of_word")))
-    information = -F.log(F.col("of_entity") / F.lit(float(max(total, 2))))
-    disclosure = 1 + F.log(F.col("both") / F.greatest("of_word", "both")) / information
-    return (together.join(with_entity, "entity").join(with_word, "word")
-            .where((information > 0) & (disclosure >= MAX_DISCLOSURE)).select("entity", "word"))
+def words(text: Column) -> Column:
+    """The distinct words of a text."""
+    return F.filter(F.array_distinct(F.split(text, BETWEEN_WORDS)), lambda word: word != "")
+
+
+def word_spans(text: Column, chosen: Column, known: Column) -> Column:
+    """Spans of the ``chosen`` lower-case words, outside of all entities."""
+    forms = F.filter(words(text), lambda word: F.array_contains(chosen, F.lower(word)))
+    pattern = F.concat(F.lit(f"(?<!{LETTER})(?:"), F.array_join(forms, "|"), F.lit(f")(?!{LETTER})"))
+    return F.filter(match_spans(text, pattern, "term"), lambda w: ~F.exists(
+        known, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
+
+
+def disclosing_words(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """Per text with entities (digest) the words above the disclosure
+    threshold. ``found`` has the digest of every text, and the text and known
+    entities of those that have any."""
+    total = float(max(found.agg(F.count_distinct("digest")).first()[0], 2))
+    held = found.where(F.col("text").isNotNull())
+    entity = held.select("digest", F.explode("known.value").alias("entity")).distinct()
+    # The share of a word's texts that must have the entity, and the number of
+    # texts beyond which a word cannot reach it.
+    share = F.pow(F.col("of_entity") / total, F.lit(1 - MAX_DISCLOSURE))
+    with_entity = (entity.groupBy("entity").agg(F.count("*").alias("of_entity")).where(F.col("of_entity") < total)
+                   .select("entity", share.alias("share"), (F.col("of_entity") / share).alias("most")))
+    most = with_entity.agg(F.max("most")).first()[0] or 0.0
+    with_word = (texts.select(F.explode(words(F.lower("text"))).alias("word"))
+                 .groupBy("word").agg((F.count("*") + UNSEEN).alias("of_word")).where(F.col("of_word") <= most))
+    # Of the entities only e-mail addresses have letters.
+    outside = F.regexp_replace("text", EMAIL, " ")
+    word = held.select("digest", F.explode(words(F.lower(outside))).alias("word")).distinct()
+    pairs = stored(word.join(with_word, "word").join(entity.join(with_entity, "entity"), "digest")
+                   .where(F.col("of_word") <= F.col("most")), "disclosure_pairs")
+    told = (pairs.groupBy("entity", "word").agg(F.count("*").alias("both"), F.first("of_word").alias("of_word"),
+                                                F.first("share").alias("share"))
+            .where(F.col("both") >= F.col("share") * F.col("of_word")).select("entity", "word"))
+    return pairs.join(told, ["entity", "word"]).groupBy("digest").agg(F.collect_set("word").alias("told"))
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` with the entities of each row and all its spans, words included."""
     whole = F.coalesce(F.col(text), F.lit(""))
     with_spans = docs.select(F.col(key).alias("key"), whole.alias("text"), entities(whole).alias("known"))
-    found = stored(with_spans.select(
-        F.monotonically_increasing_id().alias("row"), "key", "known", F.xxhash64("text").alias("digest"),
-        F.when(F.size("known") > 0, near_words(F.col("text"), F.col("known"))).alias("near")), "personal_data")
-    near = found.select("row", "digest", F.explode("near").alias("w")).select("row", "digest", "w.*")
-    told = disclosing_words(docs.select(F.col(text).alias("text")), near.select("entity", "word", "digest"))
-    terms = near.join(told, ["entity", "word"]).groupBy("row").agg(F.collect_set(F.struct(
-        "start", "end", F.lit("term").alias("kind"), "value")).alias("terms"))
+    found = stored(with_spans.select("key", "known", F.xxhash64("text").alias("digest"),
+                                     F.when(F.size("known") > 0, F.col("text")).alias("text")), "personal_data")
+    told = disclosing_words(docs.select(whole.alias("text")), found)
     none = F.array().cast(found.schema["known"].dataType)
-    return found.join(terms, "row", "left").select(
+    terms = F.when(F.col("text").isNotNull() & F.col("told").isNotNull(),
+                   word_spans(F.col("text"), F.col("told"), F.col("known"))).otherwise(none)
+    return found.join(told, "digest", "left").select(
         F.col("key").alias(key), in_order(F.col("known"), KINDS).alias("known"),
-        in_order(F.concat("known", F.coalesce("terms", none)), KINDS).alias("spans"))
+        in_order(F.concat("known", terms), KINDS).alias("spans"))
 
 
 def sanitise(text: Column, spans: Column) -> Column:

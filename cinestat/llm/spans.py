@@ -9,9 +9,10 @@ from cinestat.llm.common import let
 SPANS = "array<struct<start: bigint, end: bigint, kind: string, value: string>>"
 
 
-def match_spans(text: Column, pattern: str, kind: str) -> Column:
+def match_spans(text: Column, pattern: str | Column, kind: str) -> Column:
     """Leftmost, non-overlapping matches as (start, end, kind, value), in code
-    points with the end exclusive. ``pattern`` must not match empty text.
+    points with the end exclusive. ``pattern``, one for all rows or a column,
+    must not match empty text.
 
     The text between matches comes from splitting at them; the lengths of
     both, added up, give the positions.
