@@ -76,8 +76,8 @@ def word_spans(text: Column, chosen: Column, known: Column) -> Column:
 
 def disclosing_words(texts: DataFrame, found: DataFrame) -> DataFrame:
     """Per text with entities (digest) the words above the disclosure
-    threshold. ``found`` has the digest of every text, and the text and known
-    entities of those that have any."""
+    threshold. ``texts`` has every text once; ``found`` has the digest of
+    every text, and the text and known entities of those that have any."""
     total = float(max(found.agg(F.count_distinct("digest")).first()[0], 2))
     held = found.where(F.col("text").isNotNull())
     entity = held.select("digest", F.explode("known.value").alias("entity")).distinct()
@@ -106,7 +106,8 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     with_spans = docs.select(F.col(key).alias("key"), whole.alias("text"), entities(whole).alias("known"))
     found = stored(with_spans.select("key", "known", F.xxhash64("text").alias("digest"),
                                      F.when(F.size("known") > 0, F.col("text")).alias("text")), "personal_data")
-    told = disclosing_words(docs.select(whole.alias("text")), found)
+    texts = docs.select(whole.alias("text")).withColumn("digest", F.xxhash64("text")).dropDuplicates(["digest"])
+    told = disclosing_words(texts, found)
     none = F.array().cast(found.schema["known"].dataType)
     terms = F.when(F.col("text").isNotNull() & F.col("told").isNotNull(),
                    word_spans(F.col("text"), F.col("told"), F.col("known"))).otherwise(none)
