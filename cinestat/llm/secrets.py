@@ -7,15 +7,17 @@ with the null hypothesis that the string was written, not drawn:
 
 * chi-squared uniformity: how evenly the alphabet of the inferred encoding
   (hexadecimal, base 32 or base 64) is used, against the unevenness of writing;
-* runs: how often neighbours change between the lower and upper half of the
-  alphabet, against the long runs of sequences and words;
-* serial correlation of neighbouring symbols, against strongly related ones.
+* runs: how often lower case, upper case and digits take turns, against the
+  long runs of words and numbers;
+* serial dependence: how many neighbours are usual in writing, such as common
+  pairs of letters, two digits or repeated symbols.
 
 All three statistics spread with the length of the string, so short strings
-give weak evidence. A candidate's p-value is the largest of the three, and the
-Benjamini-Hochberg procedure within bands of encoding and length bounds the
-share of false alarms over the whole corpus; it needs only a table of rounded
-p-values per band, whose size does not depend on the corpus.
+give weaker evidence. Fisher's method combines the three into one p-value, so
+that a weak test does not outvote the others. The Benjamini-Hochberg procedure
+within bands of encoding and length bounds the share of false alarms over the
+whole corpus; it needs only a table of rounded p-values per band, whose size
+does not depend on the corpus.
 
 Positions count code points, ends are exclusive. Null texts count as empty.
 Rows are judged alike however often they repeat; keys are not looked at.
@@ -23,9 +25,11 @@ Rows are judged alike however often they repeat; keys are not looked at.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from cinestat.llm.common import read_table, stored
+from cinestat.llm.common import let, read_table, stored
 from cinestat.llm.spans import count_kind, in_order, match_spans, written
 
 ASSIGNMENT = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -45,6 +49,22 @@ ENCODINGS = [
     ("base64", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 0.05),
 ]
 
+# The letters that commonly follow each letter in writing.
+FOLLOWERS = {
+    "a": "abcdegilmnprstu", "b": "aceilou", "c": "acehiklort", "d": "adeios", "e": "abcdefgijlmnoprstvx", "f": "aefio",
+    "g": "aeinr", "h": "aehinorst", "i": "abcdeglmnoprstvx", "j": "s", "k": "e", "l": "aeilosty", "m": "aeimop",
+    "n": "acdeghilnorstu", "o": "bcdfilmnprstuw", "p": "aehilortu", "q": "u", "r": "acegimnorstuy", "s": "acehilopstu",
+    "t": "acehiloprstuy", "u": "eilmnprstx", "v": "aei", "w": "hi", "x": "t", "y": "p",
+}
+ALPHABET = "abcdefghijklmnopqrstuvwxyz"
+USUAL_PAIR = "(?=%s)" % "|".join(
+    ["[0-9][0-9]", "[+/_-].", ".[+/_-]", r"(.)\1"]
+    + [f"[{a}{a.upper()}][{b}]|{a.upper()}[{b.upper()}]" for a, b in FOLLOWERS.items()]
+    + [pair for a, b in zip(ALPHABET, ALPHABET[1:]) for pair in (a + b, (a + b).upper())])
+TURN = "(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])"
+# Mean share of such neighbours in written strings, and its spread for one pair.
+WRITTEN_USUAL, WRITTEN_TURNS = (0.88, 0.5), (0.05, 0.4)
+
 
 def known_secrets(text: Column) -> Column:
     """Spans of the known forms."""
@@ -54,8 +74,9 @@ def known_secrets(text: Column) -> Column:
 
 
 def _tail(z: Column) -> Column:
-    """Upper bound of the normal distribution below ``z`` (1 for z >= 0)."""
-    return F.when(z < 0, 0.5 * F.exp(-z * z / 2)).otherwise(F.lit(1.0))
+    """Logarithm of an upper bound of the normal distribution below ``z`` (0
+    for z >= 0)."""
+    return F.when(z < 0, -z * z / 2 - math.log(2)).otherwise(F.lit(0.0))
 
 
 def randomness(value: Column) -> Column:
@@ -72,17 +93,13 @@ def randomness(value: Column) -> Column:
     expected = n + n * (n - 1) * written_match
     spread = F.sqrt(2 * n * (n - 1) * written_match * (1 - written_match))
     even = _tail((squares - expected) / spread)
-    size = F.length(symbols).cast("double")
-    places = F.transform(F.split(plain, ""), lambda c: (F.position(c, symbols) - (size + 1) / 2) / size)
-    pairs = F.zip_with(F.slice(places, F.lit(1), F.length(value) - 1), F.slice(places, F.lit(2), F.length(value) - 1),
-                       lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-    add = lambda array, term: F.aggregate(array, F.lit(0.0), lambda total, x: total + term(x))
-    changes = add(pairs, lambda p: F.when(p["a"] * p["b"] < 0, 1.0).otherwise(0.0)) / (n - 1)
-    runs = _tail((F.abs(changes - 0.5) - 0.35) * 2 * F.sqrt(n - 1))
-    related = add(pairs, lambda p: p["a"] * p["b"]) / F.greatest(add(places, lambda x: x * x), F.lit(1e-9))
-    serial = _tail((F.abs(related) - 0.6) * F.sqrt(n))
+    share = lambda pattern: F.regexp_count(value, F.lit(pattern)) / (n - 1)
+    runs = _tail((WRITTEN_TURNS[0] - share(TURN)) * F.sqrt(n - 1) / WRITTEN_TURNS[1])
+    serial = _tail((share(USUAL_PAIR) - WRITTEN_USUAL[0]) * F.sqrt(n - 1) / WRITTEN_USUAL[1])
     band = F.concat_ws("/", name, F.least(F.floor(F.log2(n / 20)), F.lit(4)).cast("string"))
-    return F.struct(band.alias("band"), F.greatest(even, runs, serial).alias("p"))
+    # Fisher's method: the chi-squared tail with six degrees of freedom.
+    together = let(-(even + runs + serial), lambda x: F.exp(-x) * (1 + x + x * x / 2))
+    return F.struct(band.alias("band"), together.alias("p"))
 
 
 def _step(p: Column) -> Column:
