@@ -35,7 +35,7 @@ from cinestat.llm.spans import count_kind, in_order, match_spans, written
 ASSIGNMENT = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 LONG_HEX = r"[0-9a-f]{32,}"
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,64}[0-9])[A-Za-z0-9+/_-]{20,}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 KINDS = ["assign", "access", "hex", "random"]
 MIN_VALUE_CHARS = 8
 FALSE_ALARMS = 0.01
@@ -82,10 +82,11 @@ def _tail(z: Column) -> Column:
 def randomness(value: Column) -> Column:
     """(band, p): inferred encoding with length band, and the battery's
     p-value that the string was written."""
-    fits = [value.rlike("^[0-9a-f]+$"), value.rlike("^[A-Z2-7]+$"), F.lit(True)]
+    is_hex = value.rlike("^([0-9a-f]+|[0-9A-F]+)$")
+    fits = [is_hex, value.rlike("^[A-Z2-7]+$"), F.lit(True)]
     pick = lambda i: F.coalesce(*[F.when(fit, F.lit(e[i])) for fit, e in zip(fits, ENCODINGS)])
     name, symbols, written_match = pick(0), pick(1), pick(2)
-    plain = F.translate(value, "-_", "+/")
+    plain = F.when(is_hex, F.lower(value)).otherwise(F.translate(value, "-_", "+/"))
     n = F.length(value).cast("double")
     # The sum of squared counts carries the chi-squared statistic.
     squares = F.aggregate(F.split(symbols, ""), F.lit(0.0), lambda total, s: total + F.pow(
