@@ -1,11 +1,12 @@
 """Licence notices found by Dice coefficient over word bigrams.
 
-A text is cut into passages: its lines, and its paragraphs of two or more
-lines. A passage's words are compared with each licence template as sets of
-adjacent word pairs: dice = 2 * shared / (pairs of one + pairs of the other).
-Since shared pairs cannot exceed the smaller set, a passage with n pairs can
-only reach ``threshold`` with templates of between n * t / (2 - t) and
-n * (2 - t) / t pairs; the others are never compared.
+Texts are compared with licence templates, short notices and full texts, as
+sets of adjacent word pairs: dice = 2 * shared / (pairs of one + pairs of the
+other). Compared are a text's lines, and its paragraphs of two or more lines.
+
+A passage that reaches ``threshold`` t shares at least t / (2 - t) of the
+template's pairs. So it also has a number of the template's longest pairs,
+which are rare elsewhere; texts without them are not compared any further.
 
 Null and empty texts carry no licence. Each row is judged on its own.
 """
@@ -13,8 +14,11 @@ Null and empty texts carry no licence. Each row is judged on its own.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterator
+from functools import cache
+from importlib.resources import files
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -37,14 +41,10 @@ TEMPLATES = [
                    "License for the specific language governing permissions and limitations under the License."),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the "
                      "LICENSE file."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of "
-                "the GNU General Public License as published by the Free Software Foundation, either version "
-                "3 of the License, or (at your option) any later version."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or "
+                "neighboring rights to this work."),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0 Universal."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
             "and associated documentation files (the \"Software\"), to deal in the Software without "
@@ -56,6 +56,49 @@ TEMPLATES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
 
+# Licences named in one short sentence.
+NAMED = [
+    ("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-3-Clause", "BSD 3-Clause License"), ("ISC", "ISC License"),
+    ("MIT", "MIT License"), ("MPL-2.0", "Mozilla Public License, version 2.0"), ("BSL-1.0", "Boost Software License, Version 1.0"),
+    ("EPL-2.0", "Eclipse Public License, version 2.0"), ("OFL-1.1", "SIL Open Font License, Version 1.1"),
+]
+GNU = [("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.1", "Lesser General", "2.1"),
+       ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")]
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+                    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+FULL_TEXTS = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0",
+              "ISC", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0", "NCSA", "OFL-1.1", "Unlicense"]
+
+
+@cache
+def all_templates() -> list[tuple[str, str]]:
+    """``TEMPLATES``, the variants of notices that differ in a name or version,
+    and the full licence texts."""
+    found = TEMPLATES + [(spdx, f"{verb} under the {name}.") for spdx, name in NAMED for verb in ("Licensed", "Released")]
+    for spdx, kind, version in GNU:
+        name = f"GNU {kind} Public License"
+        found += [(spdx, f"{verb} under the {name}, version {version}.") for verb in ("This work is licensed", "Licensed", "Released")]
+        found += [(spdx, f"This {what} is free software{sign} you can redistribute it and/or modify it under the terms of the "
+                         f"{name} as published by the Free Software Foundation, {which}.")
+                  for what, sign in (("program", ":"), ("library", ";"))
+                  for which in (f"either version {version} of the License, or (at your option) any later version", f"version {version}")]
+    for code, name in CREATIVE_COMMONS.items():
+        for version, area in (("4.0", "International"), ("3.0", "Unported"), ("2.0", "Generic")):
+            spdx = f"CC-{code}-{version}"
+            found += [(spdx, f"Licensed under CC {code} {version}."),
+                      (spdx, f"This work is licensed under a Creative Commons {name} {version} {area} License."),
+                      (spdx, f"Licensed under the Creative Commons {name} {version} License.")]
+    texts = {name: (files("cinestat.llm") / "license_texts" / f"{name}.txt").read_text("utf-8") for name in FULL_TEXTS}
+    # These differ from a text at hand in their name and a few clauses; with
+    # the name put in, they are closer to their own template than to the other.
+    texts["AGPL-3.0"] = re.sub(r"(?i)GNU(\s+)General", r"GNU\1Affero General", texts["GPL-3.0"])
+    for code, base in (("BY-NC", "BY"), ("BY-ND", "BY"), ("BY-NC-ND", "BY"), ("BY-NC-SA", "BY-SA")):
+        old, new = CREATIVE_COMMONS[base], CREATIVE_COMMONS[code]
+        texts[f"CC-{code}-4.0"] = re.sub(rf"{old}(?=\s+4\.0)", new, texts[f"CC-{base}-4.0"])
+    return found + list(texts.items())
+
+
 NOTICE = StructType([
     StructField("license", StringType()), StructField("dice", DoubleType()),
     StructField("start", LongType()), StructField("end", LongType())])
@@ -69,60 +112,66 @@ def word_pairs(text: str) -> frozenset[tuple[str, str]]:
 
 
 class Matcher:
-    """Licence templates ordered by size, for size-bounded comparison."""
+    """Licence templates with the rare word pairs that lead to them."""
 
     def __init__(self, templates: list[tuple[str, str]], threshold: float):
-        self.templates = sorted(((len(p), name, p) for name, text in templates
-                                 if (p := word_pairs(text))), key=lambda t: t[:2])
-        self.sizes = [size for size, _, _ in self.templates]
-        self.known = frozenset().union(*(p for _, _, p in self.templates))
+        self.templates = [(name, p, len(_WORD.findall(text))) for name, text in templates if (p := word_pairs(text))]
         self.threshold = threshold
-        self.reach = (2 - threshold) / threshold
-        # The smallest template needs this many shared pairs.
-        self.least = min(self.sizes, default=1) / self.reach
+        self.owners: dict[tuple[str, str], list[int]] = {}
+        self.needed = []
+        for number, (_, pairs, _) in enumerate(self.templates):
+            shared = ceil(len(pairs) * threshold / (2 - threshold) - 1e-9)
+            rare = sorted(pairs, key=lambda p: (-len(p[0]) - len(p[1]), p))[:ceil(0.7 * len(pairs))]
+            if len(rare) + shared <= len(pairs):
+                rare = sorted(pairs)
+            self.needed.append(len(rare) + shared - len(pairs))
+            for pair in rare:
+                self.owners.setdefault(pair, []).append(number)
+
+    def near(self, pairs: frozenset[tuple[str, str]]) -> list[int]:
+        """The templates that some passage with only these pairs may match."""
+        hits = Counter(number for pair in self.owners.keys() & pairs for number in self.owners[pair])
+        return [number for number, n in hits.items() if n >= self.needed[number]]
 
     def best(self, passage: str) -> tuple[float, str] | None:
         """The closest template and its Dice coefficient, if high enough."""
         pairs = word_pairs(passage)
-        first = bisect_left(self.sizes, len(pairs) / self.reach)
-        last = bisect_right(self.sizes, len(pairs) * self.reach)
-        scored = [(2 * len(pairs & known) / (len(pairs) + size), name)
-                  for size, name, known in self.templates[first:last]]
+        scored = [(2 * len(pairs & known) / (len(pairs) + len(known)), name)
+                  for name, known, _ in map(self.templates.__getitem__, self.near(pairs))]
         found = max(scored, default=(0.0, ""))
         return found if found[0] >= self.threshold else None
 
-    def candidates(self, text: str) -> Iterator[tuple[int, int]]:
-        """Spans of the lines, and of runs of two or more non-empty lines,
-        that share enough word pairs with any template."""
-        start = began = lines = shared = 0
-        last = None
+    @staticmethod
+    def passages(text: str) -> Iterator[tuple[int, int]]:
+        """Spans of the lines, and of runs of two or more non-empty lines."""
+        start = began = lines = 0
         for line in [*text.split("\n"), ""]:
             if line:
-                words = _WORD.findall(line.lower())
-                own = sum(map(self.known.__contains__, zip(words, words[1:])))
-                if own >= self.least:
-                    yield start, start + len(line)
-                lines, shared = lines + 1, shared + own
-                if words:
-                    shared += (last, words[0]) in self.known   # across the line break
-                    last = words[-1]
+                yield start, start + len(line)
+                lines += 1
             else:
-                if lines > 1 and shared >= self.least:
+                if lines > 1:
                     yield began, start - 1
-                began, lines, shared, last = start + 1, 0, 0, None
+                began, lines = start + 1, 0
             start += len(line) + 1
 
     def notices(self, text: str | None) -> list[dict]:
         """Matching passages by position (code points, end exclusive)."""
-        return [{"license": best[1], "dice": best[0], "start": start, "end": end}
-                for start, end in sorted(self.candidates(text or ""))
-                if (best := self.best(text[start:end]))]
+        text = text or ""
+        near = self.near(word_pairs(text))
+        if not near:
+            return []
+        found = [(start, end, *best) for start, end in self.passages(text) if (best := self.best(text[start:end]))]
+        # A line that is part of a closer paragraph is no notice of its own.
+        found = [p for p in found if not any(w[2] > p[2] and w[0] <= p[0] and p[1] <= w[1] for w in found)]
+        return [{"license": name, "dice": dice, "start": start, "end": end}
+                for start, end, dice, name in sorted(found)]
 
 
 def license_notices(text: Column, templates: list[tuple[str, str]] | None = None,
                     threshold: float = THRESHOLD) -> Column:
     """The licence notices in ``text``: array of (license, dice, start, end)."""
-    matcher = Matcher(TEMPLATES if templates is None else templates, threshold)
+    matcher = Matcher(all_templates() if templates is None else templates, threshold)
 
     @F.arrow_udf(ArrayType(NOTICE))
     def scan(texts: pa.Array) -> pa.Array:
