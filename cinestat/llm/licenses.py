@@ -2,7 +2,9 @@
 
 Texts are compared with licence templates, short notices and full texts, as
 sets of adjacent word pairs: dice = 2 * shared / (pairs of one + pairs of the
-other). Compared are a text's lines, and its paragraphs of two or more lines.
+other). Compared are a text's lines, its paragraphs of two or more lines, and,
+for notices inside longer lines or over several paragraphs, the word windows
+closest to a template.
 
 A passage that reaches ``threshold`` t shares at least t / (2 - t) of the
 template's pairs. So it also has a number of the template's longest pairs,
@@ -155,6 +157,40 @@ class Matcher:
                 began, lines = start + 1, 0
             start += len(line) + 1
 
+    def windows(self, pairs: list[tuple[str, str]], number: int) -> Iterator[tuple[int, float, int, int]]:
+        """Windows of ``pairs`` that match a template: (score, dice, first
+        pair, last pair). A window's dice reaches the threshold t when 2 / t
+        for each shared pair, less one for each pair, reaches the template's
+        size; the sum is followed from a shared pair for as long as it helps.
+        The score takes unshared pairs from shared ones, to compare templates."""
+        _, known, words = self.templates[number]
+        gain, longest = 2 / self.threshold - 1, ceil(words * (2 - self.threshold) / self.threshold)
+        places = [i for i, pair in enumerate(pairs) if pair in known]
+        following = 0
+        for place in places:
+            if place < following:
+                continue
+            seen, total, shared, top = set(), 0.0, 0, (0.0, 0, 0, place)
+            for at in range(place, min(place + longest, len(pairs))):
+                pair = pairs[at]
+                if pair in seen:
+                    continue
+                seen.add(pair)
+                if pair in known:
+                    total, shared = total + gain, shared + 1
+                    if total > top[0]:
+                        top = (total, shared, len(seen) + len(known), at)
+                else:
+                    total -= 1
+                    if total < 0:
+                        break
+            _, shared, both, last = top
+            if 2 * shared >= self.threshold * both:
+                yield 3 * shared - both, 2 * shared / both, place, last
+                following = last + 1
+            else:
+                following = place + max(1, (at - place) // 4)
+
     def notices(self, text: str | None) -> list[dict]:
         """Matching passages by position (code points, end exclusive)."""
         text = text or ""
@@ -164,8 +200,22 @@ class Matcher:
         found = [(start, end, *best) for start, end in self.passages(text) if (best := self.best(text[start:end]))]
         # A line that is part of a closer paragraph is no notice of its own.
         found = [p for p in found if not any(w[2] > p[2] and w[0] <= p[0] and p[1] <= w[1] for w in found)]
+        # Lower case may change a text's length, so words are lowered one by one.
+        spans = [(m.start(), m.end(), m.group().lower()) for m in _WORD.finditer(text)]
+        pairs = [(a[2], b[2]) for a, b in zip(spans, spans[1:])]
+        inside = [(score, dice, self.templates[number][0], spans[first][0], spans[last + 1][1])
+                  for number in near for score, dice, first, last in self.windows(pairs, number)]
+        # Of a passage and a window that share half of either, the closer one counts.
+        same = lambda a, b: 2 * (min(a[1], b[1]) - max(a[0], b[0])) >= min(a[1] - a[0], b[1] - b[0])
+        chosen = []
+        for _, dice, name, start, end in sorted(inside, reverse=True):
+            window = (start, end, dice, name)
+            if not any(same(window, w) for w in chosen) and not any(
+                    p[2] >= dice and 2 * (min(end, p[1]) - max(start, p[0])) >= end - start for p in found):
+                chosen.append(window)
+        found = [p for p in found if not any(w[2] > p[2] and same(w, p) for w in chosen)]
         return [{"license": name, "dice": dice, "start": start, "end": end}
-                for start, end, dice, name in sorted(found)]
+                for start, end, dice, name in sorted(found + chosen)]
 
 
 def license_notices(text: Column, templates: list[tuple[str, str]] | None = None,
