@@ -614,7 +614,7 @@ def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten movies for every user, by similarity to those they like."""
+    """Up to ten movies for each user, from the neighbours of those they like."""
     (r,) = _read(spark, data_dir, "ratings")
     return similarity.movie_recommendations(r)
 
