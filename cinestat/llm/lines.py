@@ -7,8 +7,9 @@ reduced to a run of its own at level 0; when a level has ``fan_out`` runs they
 are merged into one run of the next level, so a corpus of n batches has a few
 runs per level and every line is rewritten about log(n) times.
 
-``drop_repeated_lines`` merge-anti-joins documents with the runs: lines found
-in ``min_docs`` documents or more stay only in the largest ``doc_id``.
+``drop_repeated_lines`` joins documents with the runs once, after the last
+batch: lines found in ``min_docs`` documents or more stay only in the largest
+``doc_id``, which is not known before.
 
 Lines are compared without blanks at their ends and with A-Z as a-z, and count
 from ``min_chars`` characters. A null or empty text is one empty line. Rows
