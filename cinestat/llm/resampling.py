@@ -35,7 +35,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cinestat.llm.common import read_table
+from cinestat.llm.common import read_table, stored
 from cinestat.llm.numbering import numbered
 
 BUCKETS = 10_000
@@ -84,17 +84,23 @@ def _same_bytes(line: np.ndarray, a: np.ndarray, b: np.ndarray, size: np.ndarray
 
 
 class FeatureTable:
-    """Distinct features of a batch: ``slots`` of its features, and bucket and
-    count of every slot."""
-
-    def __init__(self, line: np.ndarray, begin: np.ndarray, end: np.ndarray):
-        view = memoryview(line)
-        keys = np.fromiter((xxhash.xxh64_intdigest(view[a:b]) for a, b in zip(begin.tolist(), end.tolist())),
-                           np.uint64, len(begin))
-        capacity = 1 << (2 * len(begin)).bit_length()
+    """Distinct features of some texts: ``slots`` has the slot of every word,
+    then of every pair of neighbours, and each slot its bucket and count.
+    ``word`` has the number of the word that each feature begins with."""
+
+    def __init__(self, words: Words):
+        line, n = words.line, len(words.begin)
+        names = line[:-9].tobytes().split(b" ") if n else []
+        names += map(b" ".join, zip(names, names[1:]))
+        keys = np.fromiter(map(xxhash.xxh64_intdigest, names), np.uint64, len(names))
+        last = words.first[1:][np.diff(words.first) > 0] - 1      # the last word of a text has no neighbour
+        kept = np.delete(np.arange(len(names)), n + last[:-1])
+        self.word = kept - n * (kept >= n)
+        begin, end, keys = words.begin[self.word], words.end[self.word + (kept >= n)], keys[kept]
+        capacity = 1 << (2 * len(kept)).bit_length()
         owner = np.full(capacity, -1)                         # the feature that a slot was taken for
-        self.slots = np.empty(len(begin), np.int64)
-        waiting, at = np.arange(len(begin)), (keys & np.uint64(capacity - 1)).astype(np.int64)
+        self.slots = np.empty(len(kept), np.int64)
+        waiting, at = np.arange(len(kept)), (keys & np.uint64(capacity - 1)).astype(np.int64)
         size = end - begin
         while len(waiting):
             free = owner[at] < 0
@@ -105,21 +111,12 @@ class FeatureTable:
             self.slots[waiting[same]] = at[same]
             waiting, at = waiting[~same], (at[~same] + 1) & (capacity - 1)
         taken = np.flatnonzero(owner >= 0)
+        chosen = map(names.__getitem__, kept[owner[taken]].tolist())
         self.bucket = np.zeros(capacity, np.int64)
-        self.bucket[taken] = [zlib.crc32(view[begin[i]:end[i]]) % BUCKETS for i in owner[taken].tolist()]
+        self.bucket[taken] = np.fromiter(map(zlib.crc32, chosen), np.int64, len(taken)) % BUCKETS
         self.count = np.bincount(self.slots, minlength=capacity)
 
 
-def features(texts: list[bytes]) -> tuple[FeatureTable, np.ndarray, np.ndarray]:
-    """The table of the texts' features, the word that each feature begins
-    with, and the number of words before each text and the last."""
-    words = find_words(texts)
-    last = words.first[1:][np.diff(words.first) > 0] - 1      # the last word of a text has no neighbour
-    first = np.delete(np.arange(len(words.begin)), last)
-    table = FeatureTable(words.line, np.append(words.begin, words.begin[first]), np.append(words.end, words.end[first + 1]))
-    return table, np.append(np.arange(len(words.begin)), first), words.first
-
-
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Batches cut to about ``BYTES_AT_ONCE`` of text, at least one row each."""
     for batch in batches:
@@ -141,7 +138,7 @@ def bucket_counts(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)
         for batch in _pieces(batches):
-            table, _, _ = features(_texts(batch))
+            table = FeatureTable(find_words(_texts(batch)))
             np.add.at(total, table.bucket, table.count)
         yield pa.record_batch([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], ["bucket", "n"])
 
@@ -164,8 +161,9 @@ def weights(docs: DataFrame, gains: np.ndarray) -> DataFrame:
     """Per row of ``docs``: doc_id, n_words, n_features and weight."""
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _pieces(batches):
-            table, word, first = features(_texts(batch))
-            by_word = np.bincount(word, gains[table.bucket][table.slots], first[-1]).astype(np.int64)
+            words = find_words(_texts(batch))
+            table, first = FeatureTable(words), words.first
+            by_word = np.bincount(table.word, gains[table.bucket][table.slots], first[-1]).astype(np.int64)
             total = np.append(0, np.cumsum(by_word))
             n_words = np.diff(first)
             n_features = n_words + np.maximum(n_words - 1, 0)
@@ -183,7 +181,8 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = PERCENT, min_wor
     gains = bucket_gains(bucket_counts(docs), bucket_counts(target))
     drawn_by = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256), 1, 8), 16, 10)
     uniform = (drawn_by.cast("double") + 0.5) / 2.0 ** 32
-    scored = (weights(docs, gains)
+    # Stored, so that finding the ranges of scores does not weigh all texts again.
+    scored = (stored(weights(docs, gains), "weights")
               .withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform))))
               .withColumn("open", (F.col("n_words") >= min_words) & F.col("doc_id").isNotNull()))
     ranked = numbered(scored, [F.desc("open"), F.desc("score"), F.asc("doc_id")])

@@ -62,6 +62,6 @@ def test_null_keys_and_empty_tables(spark):
 
 def test_table_tells_features_with_equal_keys_apart(monkeypatch):
     monkeypatch.setattr(resampling.xxhash, "xxh64_intdigest", lambda feature: 5)
-    table, _, _ = resampling.features([b"one two three one", b"", b"two three threefold"])
+    table = resampling.FeatureTable(resampling.find_words([b"one two three one", b"", b"two three threefold"]))
     counts = sorted(table.count[table.count > 0].tolist())
     assert counts == [1, 1, 1, 1, 2, 2, 2, 2] and len(np.unique(table.slots)) == 8
