@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cinestat import schemas, streaming
 from cinestat.plans import (
-    activity, analyses, approx, catalogue, feed_matches, keywords, models, quality, reports, similarity, timeseries,
+    activity, analyses, approx, catalogue, catalogue_changes as changes, feed_matches, feed_merge, income_model, keywords,
+    linked_accounts, models, quality, reports, similarity, timeseries,
 )
 from cinestat.plans import sql as sql_plans
 from cinestat.plans import genres as genres_plans
@@ -24,7 +25,7 @@ from cinestat.session import fresh_dir
 from cinestat.sources import (
     read_csv_report, read_table, write_csv_report, write_parquet_new,
 )
-from cinestat.sources import feed, versioned
+from cinestat.sources import feed, monthly_ratings, movie_documents, versioned
 from cinestat.sources.tables import read_csv_inferred, read_lines_split, write_flagged
 
 
@@ -478,6 +479,12 @@ def movie_rolling_mean_30d(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.movie_rolling_mean(r, 30)
 
 
+def rating_against_prior_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating beside the number and mean of its movie's earlier ones."""
+    (r,) = _read(spark, data_dir, "ratings")
+    return timeseries.rating_against_prior_mean(r)
+
+
 # ----------------------------------------------------------- approximate ---
 
 def approx_distinct_users_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -567,6 +574,14 @@ def users_above_rating_pct_stream(spark: SparkSession, data_dir: str) -> DataFra
     return streaming.latest_result(spark, out)
 
 
+def ratings_near_release_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings within 30 days of their movie's release, from two streams."""
+    out, chk = _stream_dirs(spark, "ratings_near_release_stream")
+    streaming.run_to_end(streaming.start_ratings_near_release(
+        _ratings_stream(spark, data_dir), streaming.movie_stream(spark, data_dir, "movies.parquet"), out, chk))
+    return spark.read.parquet(out)
+
+
 # ---------------------------------------------------------------- models ---
 
 def baseline_rating_biases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -597,6 +612,17 @@ def genre_from_description_model(spark: SparkSession, data_dir: str) -> DataFram
     return models.score_descriptions(model, examples.where(held_out))
 
 
+def missing_income_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn income from the movies that report it, save the model, and predict
+    it for those that do not and for a fifth held out from training."""
+    examples = income_model.income_examples(*_read(spark, data_dir, "movies"))
+    held_out = F.pmod(F.col("movie_id"), F.lit(5)) == 0
+    reports = F.col("income").isNotNull()
+    model = income_model.fit_income_model(examples.where(reports & ~held_out))
+    model.write().save(fresh_dir(spark, "missing_income_model"))
+    return income_model.predict_income(model, examples.where(~reports | held_out))
+
+
 def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group users by their share of ratings per genre (k-means, k = 8)."""
     r, g = _read(spark, data_dir, "ratings", "movie_genres")
@@ -633,8 +659,57 @@ def feed_movies_in_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_matches.feed_movies_in_catalogue(feed.parse_feed(lines, "movies"), movies)
 
 
+def feed_titles_misspelt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed titles one or two edits away from a catalogue title."""
+    lines, movies = _read(spark, data_dir, "feed_lines", "movies")
+    return feed_matches.feed_titles_misspelt(feed.parse_feed(lines, "movies"), movies)
+
+
+def merge_feed_into_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the catalogue tables with the whole feed merged in, set malformed
+    lines aside, and report under which id each feed movie went."""
+    lines, *old = _read(spark, data_dir, "feed_lines", "movies", "movie_genres", "ratings")
+    base = fresh_dir(spark, "merged_catalogue")
+    feed.convert_feed(spark, lines, f"{base}/feed")
+    new = {name: spark.read.schema(schemas.BY_NAME[name]).parquet(f"{base}/feed/{name}") for name in feed.FEEDS}
+    tables = dict(zip(("movies", "movie_genres", "ratings"), old))
+    feed_merge.assign_movie_ids(new["movies"], tables["movies"]).write.parquet(f"{base}/feed_ids")
+    ids = spark.read.parquet(f"{base}/feed_ids")
+    for name, merged in feed_merge.merge_feed(new, tables, ids).items():
+        write_parquet_new(merged, f"{base}/{name}.parquet")
+    return feed_merge.feed_merge_report(new, ids)
+
+
+def catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies added, removed or changed by the next catalogue delivery."""
+    return changes.catalogue_changes(*_read(spark, data_dir, "movies", "movies_next"))
+
+
+def movie_documents_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One JSON document per movie, written and read back."""
+    path = fresh_dir(spark, "movie_documents")
+    movie_documents.write_movie_documents(
+        movie_documents.movie_documents(*_read(spark, data_dir, "movies", "movie_genres", "ratings")), path)
+    return movie_documents.read_movie_documents(spark, path)
+
+
+def ratings_bucketed_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the ratings by month and movie, and report what each month holds."""
+    (r,) = _read(spark, data_dir, "ratings")
+    path = fresh_dir(spark, "ratings_by_month")
+    table = path.rsplit("/", 1)[-1].replace("-", "_")
+    return monthly_ratings.month_report(monthly_ratings.write_ratings_by_month(r, table, path))
+
+
 # -------------------------------------------------------------- activity ---
 
+def co_raters_within_a_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of users who rated three or more of the same movies within a
+    minute of each other."""
+    return linked_accounts.co_raters(*_read(spark, data_dir, "festival_ratings"))
+
+
+
 def rater_retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users still rating, by month of their first rating and months since."""
     (r,) = _read(spark, data_dir, "ratings")

@@ -38,6 +38,43 @@ def feed_movies_in_catalogue(feed_movies: DataFrame, movies: DataFrame) -> DataF
                    .where(F.col("movie_id").isNotNull() | F.col("any_match").isNull()).drop("any_match"))
 
 
+def _part(title: Column, length: Column, i: Column, shift: Column | int = 0) -> Column:
+    """Third ``i`` of a title of ``length``, as (length, i, text), taken
+    ``shift`` characters further on; NULL where the title does not reach."""
+    begin = F.floor(i * length / 3).cast("int")
+    size = F.floor((i + 1) * length / 3).cast("int") - begin
+    at = begin + shift
+    return F.when((at >= 0) & (at + size <= F.length(title)), F.struct(
+        length.alias("length"), i.alias("i"), F.substring(title, at + 1, size).alias("text")))
+
+
+# How much longer the misspelt title is, and how far a third of the other one
+# has moved in it, for all ways to make at most two edits outside that third.
+MOVES = [(longer, moved) for longer in range(-2, 3) for moved in range(-2, 3) if abs(moved) + abs(longer - moved) <= 2]
+
+
+def feed_titles_misspelt(feed_movies: DataFrame, movies: DataFrame) -> DataFrame:
+    """Feed titles that the catalogue lacks but lists with one or two
+    characters inserted, deleted or replaced: feed_title, catalogue_title, edits.
+
+    Two edits leave at least one third of a title whole. Catalogue titles are
+    indexed by their three thirds, feed titles look up every piece of theirs
+    that could be such a third, and only titles that share one are compared.
+    """
+    titles = lambda df, name: df.select(title_key(F.col("title")).alias(name)).where(F.col(name).isNotNull()).distinct()
+    listed, fed = titles(movies, "catalogue_title"), titles(feed_movies, "feed_title")
+    unknown = fed.join(listed, fed["feed_title"] == listed["catalogue_title"], "left_anti")
+    thirds = F.array(F.lit(0), F.lit(1), F.lit(2))
+    index = listed.select("catalogue_title", F.explode(F.transform(
+        thirds, lambda i: _part(F.col("catalogue_title"), F.length("catalogue_title"), i))).alias("part"))
+    moves = F.array(*[F.struct(F.lit(a).alias("longer"), F.lit(b).alias("moved")) for a, b in MOVES])
+    looked_up = F.flatten(F.transform(thirds, lambda i: F.transform(moves, lambda m: _part(
+        F.col("feed_title"), F.length("feed_title") - m["longer"], i, m["moved"]))))
+    asked = unknown.select("feed_title", F.explode(F.array_distinct(F.array_compact(looked_up))).alias("part"))
+    return (asked.join(index, "part").select("feed_title", "catalogue_title").distinct()
+                 .withColumn("edits", F.levenshtein("feed_title", "catalogue_title", 2)).where(F.col("edits") > 0))
+
+
 FEED_MOVIES_IN_CATALOGUE_SQL = f"""
 WITH f AS (
   SELECT movie_id AS feed_movie_id, array_to_string({runs("lower(title)")}, ' ') AS key, {year()} AS y

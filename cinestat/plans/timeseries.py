@@ -112,3 +112,30 @@ SELECT r.user_id, min(r.rated_at) AS session_start, max(r.rated_at) AS session_e
        count(DISTINCT r.movie_id) AS movie_count
 FROM r JOIN g USING (user_id, rated_at) GROUP BY r.user_id, g.sid
 """
+
+
+def rating_against_prior_mean(ratings: DataFrame) -> DataFrame:
+    """Each rating with the number and mean of the movie's earlier ratings.
+
+    Earlier means strictly smaller ``rated_at``. A movie's rows are never
+    ordered in one task: counts and sums per hour are carried forward over its
+    hours, and a window inside each hour adds the rows just before.
+    """
+    rows = (ratings.where(F.col("rating").isNotNull() & F.col("rated_at").isNotNull())
+                   .withColumn("hour", F.floor(F.col("rated_at") / 3600)))
+    hours = rows.groupBy("movie_id", "hour").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+    past = Window.partitionBy("movie_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = hours.select("movie_id", "hour", F.coalesce(F.sum("n").over(past), F.lit(0)).alias("n"),
+                           F.coalesce(F.sum("s").over(past), F.lit(0.0)).alias("s"))
+    just = Window.partitionBy("movie_id", "hour").orderBy("rated_at").rangeBetween(Window.unboundedPreceding, -1)
+    counted = rows.join(carried, ["movie_id", "hour"]).select(
+        *ratings.columns, (F.col("n") + F.count(F.lit(1)).over(just)).alias("prior_count"),
+        (F.col("s") + F.coalesce(F.sum("rating").over(just), F.lit(0.0))).alias("prior_sum"))
+    return counted.withColumn("prior_mean", F.try_divide("prior_sum", F.col("prior_count").cast("double"))).drop("prior_sum")
+
+
+RATING_AGAINST_PRIOR_MEAN_SQL = """
+SELECT user_id, movie_id, rating, rated_at, count(*) OVER w AS prior_count, avg(rating) OVER w AS prior_mean
+FROM ratings WHERE rating IS NOT NULL AND rated_at IS NOT NULL
+WINDOW w AS (PARTITION BY movie_id ORDER BY rated_at RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""

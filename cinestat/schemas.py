@@ -41,4 +41,6 @@ BY_NAME = {
     "movie_genres": MOVIE_GENRES,
     "ratings": RATINGS,
     "feed_lines": FEED_LINES,
+    "movies_next": MOVIES,
+    "festival_ratings": RATINGS,
 }

@@ -18,6 +18,8 @@ from cinestat.streaming.ratings import (
     start_late_rating_detection, daily_rating_counts_result,
 )
 from cinestat.streaming.ingest import start_rating_file_ingest
+from cinestat.streaming.releases import movie_stream, start_ratings_near_release
+from cinestat.streaming.sessions import start_rating_sessions
 
 __all__ = [
     "rating_stream", "run_to_end", "latest_result",
@@ -25,4 +27,5 @@ __all__ = [
     "start_daily_rating_counts_watermarked", "start_hourly_top_movies",
     "start_deduplicated_ratings", "start_users_above_rating_pct",
     "start_late_rating_detection", "start_rating_file_ingest", "daily_rating_counts_result",
+    "movie_stream", "start_ratings_near_release", "start_rating_sessions",
 ]

@@ -6,7 +6,7 @@ import os
 
 import duckdb
 
-TABLES = ("movies", "movie_genres", "ratings", "feed_lines")
+TABLES = ("movies", "movie_genres", "ratings", "feed_lines", "movies_next", "festival_ratings")
 
 
 def run(sql: str, folder: str | None = None, tables: dict | None = None):

@@ -11,8 +11,10 @@ import re
 
 import pytest
 
-from cinestat.plans import analyses, catalogue, genres, quality, ratings, timeseries
+from cinestat.plans import analyses, catalogue, catalogue_changes, genres, quality, ratings, timeseries
+from cinestat.session import fresh_dir
 from cinestat.sources import read_tables
+from cinestat.sources.monthly_ratings import write_ratings_by_month
 
 
 @pytest.fixture(scope="module")
@@ -72,3 +74,29 @@ def test_user_share_scans_ratings_once(t):
     text = plan(analyses.users_above_rating_pct(t["ratings"]))
     assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == 1
     assert "ReadSchema: struct<user_id:bigint,rating:double>" in text
+
+
+def test_tied_top_raters_leave_ratings_in_place(t):
+    text = plan(analyses.genre_top_rater(t["ratings"], t["movie_genres"], t["movies"], ties="all"))
+    assert len(re.findall(r"ReadSchema: struct<user_id:bigint,movie_id:bigint,rating:double>", text)) == 1
+    assert not re.search(r"hashpartitioning\(user_id", text)
+
+
+def test_catalogue_changes_shuffle_once(t):
+    text = plan(catalogue_changes.catalogue_changes(t["movies"], t["movies"].limit(5)))
+    by_movie = re.findall(r"Arguments: hashpartitioning\((.*?),", text)
+    assert by_movie == [by_movie[0]] and by_movie[0].startswith("movie_id")
+
+
+def test_stored_months_are_read_alone_and_joined_without_a_shuffle(spark, t):
+    path = fresh_dir(spark, "months")
+    stored = write_ratings_by_month(t["ratings"], path.rsplit("/", 1)[-1].replace("-", "_"), path, buckets=4)
+    month = stored.where("month = '2015-03'")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        text = plan(month.groupBy("movie_id").avg("rating").join(month, "movie_id"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Exchange" not in text and re.search(r"PartitionFilters: \[.*month.* = 2015-03\)\]", text)
+    assert {f.split("month=")[1][:7] for f in month.inputFiles()} >= {"2015-03"}
+    assert month.count() == t["ratings"].where("rated_at >= 1425168000 and rated_at < 1427846400").count()

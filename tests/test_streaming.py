@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinestat import schemas, streaming
-from cinestat.plans import analyses, ratings as ratings_plans
+from cinestat.plans import analyses, ratings as ratings_plans, timeseries
 from cinestat.sources import read_table
 from cinestat.sources.feed import parse_feed
 from cinestat.streaming.ingest import read_ingested
@@ -173,3 +173,58 @@ def test_daily_counts_stream_equals_batch(spark, arrivals, tmp_path):
         d[2] += r.rating
     want = [(dt.date(1970, 1, 1) + dt.timedelta(days=k), n, len(u), s / n) for k, (n, u, s) in days.items()]
     assert normalise(got) == normalise(want)
+
+
+def deliver(spark, rows, schema, folder):
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_closed_sessions_equal_batch_sessions_across_restarts(spark, tmp_path):
+    landing, out, chk = (str(tmp_path / n) for n in ("landing", "out", "chk"))
+    day, rows = 86400, []
+    for d in range(5):
+        start = 1_500_000_000 + d * day
+        batch = [(1, m, 3.0, start + 1800 * m) for m in range(4)] + [(2, 1, None, start), (2, 2, 1.0, start + 1801), (3, 1, 1.0, None)]
+        rows += batch
+        deliver(spark, batch[::-1], schemas.RATINGS, landing)
+        streaming.run_to_end(streaming.start_rating_sessions(
+            streaming.rating_stream(spark, landing), out, chk, delay="1 day"))
+    # This one comes days after its session was closed, and is dropped.
+    deliver(spark, [(1, 9, 3.0, 1_500_000_000)], schemas.RATINGS, landing)
+    streaming.run_to_end(streaming.start_rating_sessions(streaming.rating_stream(spark, landing), out, chk, delay="1 day"))
+    got = sorted(map(tuple, spark.read.parquet(out).collect()))
+    every = timeseries.user_rating_sessions(spark.createDataFrame(rows, schemas.RATINGS))
+    newest = max(r[3] for r in rows if r[3])
+    assert got == sorted(tuple(r) for r in every.collect() if r.session_end + 1800 <= newest - day) and len(got) >= 9
+
+
+def test_ratings_near_release_in_any_order_and_with_bounded_state(spark, tmp_path):
+    day, first = 86400, 16000                              # days since 1970
+    date = lambda d: (dt.date(1970, 1, 1) + dt.timedelta(d)).isoformat()
+    for delay in (None, "40 days"):
+        base = tmp_path / str(delay)
+        r_in, m_in, out, chk = (str(base / n) for n in ("ratings", "movies", "out", "chk"))
+        kept = []
+        for month in range(6):
+            d = first + 60 * month
+            movie = lambda i, when: (i, "t", None, when, None, None, None, None)
+            deliver(spark, [(9, month, 1.0, (d + 30) * day + day - 1), (9, month, 1.0, (d - 30) * day), (9, month, 1.0, (d + 31) * day),
+                            (9, month, None, d * day), (9, month, 2.0, None)] , schemas.RATINGS, r_in)
+            deliver(spark, [movie(month, date(d) + "T00"), movie(month, date(d)), movie(month, "TBA")], schemas.MOVIES, m_in)
+            query = streaming.start_ratings_near_release(
+                streaming.rating_stream(spark, r_in), streaming.movie_stream(spark, m_in), out, chk, max_delay=delay)
+            streaming.run_to_end(query)
+            kept.append(sum(s["numRowsTotal"] for s in query.lastProgress["stateOperators"]))
+        got = sorted((r.movie_id, r.days_from_release) for r in spark.read.parquet(out).collect())
+        assert got == sorted((m, n) for m in range(6) for n in (-30, 30))
+        assert kept[-1] > 5 * kept[0] if delay is None else kept[-1] < 4 * kept[0]
+
+
+def test_rows_later_than_the_watermark_are_dropped(spark, tmp_path):
+    landing, out, chk = (str(tmp_path / n) for n in ("landing", "out", "chk"))
+    day = 86400
+    for batch in ([(1, 1, 4.0, 100 * day)], [(1, 1, 4.0, 103 * day)], [(2, 1, 1.0, 100 * day + 5), (2, 1, 1.0, 102 * day)], [(1, 1, 2.0, 110 * day)]):
+        deliver(spark, batch, schemas.RATINGS, landing)
+        streaming.run_to_end(streaming.start_daily_rating_counts_watermarked(streaming.rating_stream(spark, landing), out, chk))
+    got = {(r.day - dt.date(1970, 1, 1)).days: (r.rating_count, r.avg_rating) for r in spark.read.parquet(out).collect()}
+    assert got == {100: (1, 4.0), 102: (1, 1.0), 103: (1, 4.0)}
