@@ -37,12 +37,13 @@ SPAN = StructType([StructField("start", LongType()), StructField("end", LongType
 TURN = StructType([StructField("role", StringType()), StructField("text", StringType())])
 CHAT = StructType([StructField("formatted", StringType()), StructField("loss_spans", ArrayType(SPAN))])
 
+_HASHES = re.compile("#(?=#)")
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _HEADER = re.compile(r"### ((?:[^:\\]|\\.)*): ", re.DOTALL)
 
 
 def escape(text: str) -> str:
-    return (text.replace("\\", "\\\\").replace("###", "#\\##").replace("</turn>", "<\\/turn>"))
+    return _HASHES.sub(r"#\\", text.replace("\\", "\\\\")).replace("</turn>", "<\\/turn>")
 
 
 def unescape(text: str) -> str:
