@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cinestat.llm.common import read_table, stored
 from cinestat.llm.components import connected_components
+from cinestat.operators.skew import salted_join
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -95,46 +96,59 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (1 - different / (BANDS * ROWS) - chance) / (1 - chance)
 
 
-def fold_links(linked: np.ndarray, ids: np.ndarray, others: np.ndarray) -> list[tuple[int, int]]:
-    """Few links with the same connections as all pairs marked in ``linked``:
-    each row's first partner, and each partner's first row."""
-    rows, columns = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
-    pairs = {(int(ids[r]), int(others[c])) for r, c in zip(rows, linked[rows].argmax(1))}
-    pairs |= {(int(ids[r]), int(others[c])) for r, c in zip(linked[:, columns].argmax(0), columns)}
-    # Two sets of rows may share no first partner though they share a later
-    # one: walk the marked pairs until every connection is covered.
-    root = {}
-
-    def find(x: tuple[int, int]) -> tuple[int, int]:
-        while root.setdefault(x, x) != x:
-            root[x] = root[root[x]]
-            x = root[x]
+def local_groups(linked: np.ndarray) -> np.ndarray:
+    """Per row of a symmetric matrix of links the first row connected with it."""
+    root = np.arange(len(linked))
+    while True:
+        heard = np.minimum(root, np.where(linked, root, len(root)).min(axis=1))
+        told = heard.copy()
+        np.minimum.at(told, root, heard)
+        told = told[told]
+        if (told == root).all():
+            return root
+        root = told
+
+
+def fold_links(linked: np.ndarray, ids: np.ndarray, block: np.ndarray) -> list[tuple[int, int]]:
+    """Few links with the same connections as all marked in ``linked``.
+
+    Within a single block every document is linked with the first of its group.
+    Two blocks only add what joins their groups: each block's own links come
+    from the block compared with itself.
+    """
+    root = local_groups(linked & (block[:, None] == block[None]))
+    if block.min() == block.max():
+        rows = np.flatnonzero(root != np.arange(len(root)))
+        return list(zip(ids[rows].tolist(), ids[root[rows]].tolist()))
+    rows, columns = np.nonzero(linked & (block[:, None] < block[None]))
+    joined = np.unique(np.stack([root[rows], root[columns]]), axis=1).T.tolist()
+    leader = {}
+
+    def find(x: int) -> int:
+        while leader.setdefault(x, x) != x:
+            leader[x] = leader[leader[x]]
+            x = leader[x]
         return x
 
-    where_row = {int(i): r for r, i in enumerate(ids)}
-    where_column = {int(i): c for c, i in enumerate(others)}
-    for a, b in pairs:
-        root[find((0, where_row[a]))] = find((1, where_column[b]))
-    groups = np.array([hash(find((0, r))) for r in range(len(ids))])
-    opposite = np.array([hash(find((1, c))) for c in range(len(others))])
-    open_pairs = linked & (groups[:, None] != opposite[None])
-    for r, c in zip(*np.nonzero(open_pairs)):
-        if find((0, int(r))) != find((1, int(c))):
-            root[find((0, int(r)))] = find((1, int(c)))
-            pairs.add((int(ids[r]), int(others[c])))
-    return [pair for pair in pairs if pair[0] != pair[1]]
+    links = []
+    for a, b in joined:
+        if find(a) != find(b):
+            leader[find(a)] = find(b)
+            links.append((int(ids[a]), int(ids[b])))
+    return links
 
 
 def block_pairs(members: DataFrame, group: str, size: int = BLOCK) -> DataFrame:
     """Deal the members of every group out to all pairs of its blocks, adding
     columns first, second (the pair) and block (the member's own)."""
-    counts = members.groupBy(group).agg(F.count("*").alias("n")).where(F.col("n") > 1)
-    blocks = F.ceil(F.col("n") / size).cast("int")
-    placed = members.join(counts, group).withColumn("blocks", blocks).withColumn(
-        "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    # Few groups need more than one block, and their members may be very many.
+    large = members.groupBy(group).agg(F.ceil(F.count("*") / size).cast("int").alias("blocks")).where("blocks > 1")
+    placed = (salted_join(members, large, group, ["node"], how="left")
+              .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
     pair = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         F.least("block", other).alias("first"), F.greatest("block", other).alias("second")))
-    return placed.withColumn("pair", F.explode(pair)).select(members["*"], "pair.first", "pair.second", "block")
+    return placed.withColumn("pair", F.explode(pair)).select(*members.columns, "pair.first", "pair.second", "block")
 
 
 LINK = "a bigint, b bigint"
@@ -146,22 +160,14 @@ def _table(links: list[tuple[int, int]]) -> pa.Table:
     return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], schema=_LINKS)
 
 
-def _halves(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of the first and of the second block of a pair (or the same)."""
-    block = rows["block"].to_numpy()
-    first, second = rows["first"][0].as_py(), rows["second"][0].as_py()
-    return np.flatnonzero(block == first), np.flatnonzero(block == second)
-
-
 def similar_signatures(rows: pa.Table) -> pa.Table:
     """Links between the documents of a bucket with near signatures."""
     rows = rows.sort_by("node")          # so that links of many buckets lead to the same few documents
     ids = rows["node"].to_numpy()
     packed = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(len(ids), -1)
     packed = np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).view(np.uint64)
-    left, right = _halves(rows)
-    near = estimated_similarity(packed[left], packed[right]) >= MIN_PERCENT / 100 - MARGIN
-    return _table(fold_links(near, ids[left], ids[right]))
+    near = estimated_similarity(packed, packed) >= MIN_PERCENT / 100 - MARGIN
+    return _table(fold_links(near, ids, rows["block"].to_numpy()))
 
 
 def similar_sets(rows: pa.Table) -> pa.Table:
@@ -174,16 +180,15 @@ def similar_sets(rows: pa.Table) -> pa.Table:
     owners = np.repeat(np.arange(len(sets)), sizes)
     order = np.argsort(columns, kind="stable")
     owners, columns = owners[order], columns[order]
-    left, right = _halves(rows)
-    shared = np.zeros((len(left), len(right)), np.float32)
+    shared = np.zeros((len(sets), len(sets)), np.float32)
     width = min(len(values), max(1, (1 << 23) // len(sets)))      # at most 32 MB of matrix at a time
     for begin in range(0, len(values), width):
         part = slice(*np.searchsorted(columns, (begin, begin + width)))
         matrix = np.zeros((len(sets), width), np.float32)
         matrix[owners[part], columns[part] - begin] = 1
-        shared += matrix[left] @ matrix[right].T
-    union = sizes[left][:, None] + sizes[right][None] - shared
-    return _table(fold_links(100 * shared >= MIN_PERCENT * union, ids[left], ids[right]))
+        shared += matrix @ matrix.T
+    union = sizes[:, None] + sizes[None] - shared
+    return _table(fold_links(100 * shared >= MIN_PERCENT * union, ids, rows["block"].to_numpy()))
 
 
 def document_sets(docs: DataFrame) -> DataFrame:
