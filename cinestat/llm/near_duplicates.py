@@ -57,13 +57,10 @@ class WordHashes(dict):
         return value
 
 
-_HASHES = WordHashes()
-
-
-def shingles(text: str | None) -> np.ndarray:
+def shingles(text: str | None, known: WordHashes) -> np.ndarray:
     """Sorted distinct hashes of a text's shingles."""
     words = (text or "").encode("utf-8", "replace").translate(_LOWER).split()
-    hashes = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     n = max(len(words) - SHINGLE_WORDS + 1, min(len(words), 1))
     mixed = np.full(n, len(words) if len(words) < SHINGLE_WORDS else SHINGLE_WORDS, np.uint64)
     for i in range(min(SHINGLE_WORDS, len(words))):
@@ -174,7 +171,8 @@ def similar_sets(rows: pa.Table) -> pa.Table:
     """Links between documents whose whole sets are similar enough."""
     rows = rows.sort_by("node")
     ids = rows["node"].to_numpy()
-    sets = [shingles(text.as_py()) for text in rows["text"]]
+    known = WordHashes()
+    sets = [shingles(text.as_py(), known) for text in rows["text"]]
     sizes = np.array([len(s) for s in sets])
     values, columns = np.unique(np.concatenate(sets), return_inverse=True)
     owners = np.repeat(np.arange(len(sets)), sizes)
@@ -198,10 +196,11 @@ def document_sets(docs: DataFrame) -> DataFrame:
                         ("keys", pa.list_(pa.int64())), ("signature", pa.binary())])
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordHashes()         # of this task only: workers live on, and other steps need their memory
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                values = shingles(text.as_py())
+                values = shingles(text.as_py(), known)
                 if len(values):
                     keys, bits = signature(values)
                     rows.append((doc_id, len(values), hashlib.blake2b(values.tobytes(), digest_size=16).digest(), keys, bits))
