@@ -24,8 +24,9 @@ table gives files that read back as no rows.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
-from array import array
+import string
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -42,43 +43,74 @@ BLOCK_BYTES = 4 << 20
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_DOCS, SAMPLE_CHARS = 1000, 8192
 CACHED_WORDS = 1_200_000
-END_MARKS = frozenset([b".", b","])
+TEXTS_AT_ONCE, WORDS_AT_ONCE = 30, 100
+PUNCTUATION = string.punctuation.encode()
 
 BLOCKS = ("part int, first_token bigint, first_doc bigint, last_doc bigint, dictionary_hash string, "
           "doc_ids array<bigint>, sizes array<bigint>, offsets array<bigint>, payload binary")
 
 
 @lru_cache(maxsize=2)
-def text_encoder(tokenizer_json: str) -> tuple[Callable[[str], bytes], str]:
-    """An encoder from text to packed ids, and the numpy type of an id.
+def text_encoder(tokenizer_json: str) -> tuple[Callable[[list[str]], list[bytes]], str]:
+    """An encoder from texts to packed ids, and the numpy type of an id.
 
-    The tokenizer must split at white space and drop it, as word-level BPE
-    does: a text's ids are then those of its words in turn, and each distinct
-    word is encoded once for as long as the cache holds it.
+    The tokenizer must split at white space and drop it, and split punctuation
+    from letters, as word-level BPE does: a text's ids are then those of its
+    words in turn, and each distinct word is encoded once. Words met after
+    ``CACHED_WORDS`` others are encoded again for the next texts.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")     # Spark runs a task on every core
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    dtype, code = ("<u2", "H") if tokenizer.get_vocab_size() <= 1 << 16 else ("<u4", "I")
+    dtype = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+    width = np.dtype(dtype).itemsize
+    suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix") or "\0"
+    ends_word = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)
+    ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
     known: dict[bytes, bytes] = {}
 
-    def learn(words: set[bytes]) -> None:
-        # Words of a-z alone share their ids with a capital or an end mark added.
-        stems = {w: w[:-1].lower() for w in words if w[-1:] in END_MARKS and w[:-1].isalpha()}
-        new = list((words.difference(stems) | set(stems.values()) | END_MARKS).difference(known))
-        found = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        known.update(zip(new, [array(code, e.ids).tobytes() for e in found]))
-        for word, stem in stems.items():
-            known[word] = known[stem] + known[word[-1:]]
-
-    def encode(text: str) -> bytes:
-        words = text.encode("utf-8", "replace").split()
-        new = set(words).difference(known)
-        if new:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-                new = set(words)
-            learn(new)
-        return b"".join(map(known.__getitem__, words))
+    def each(words: list[bytes]) -> Iterator[bytes]:
+        for found in tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False):
+            yield np.array(found.ids, dtype).tobytes()
+
+    def together(words: list[bytes]) -> Iterator[bytes]:
+        """Words of letters, many at a time: each ends at a piece with the suffix."""
+        groups = [words[i:i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
+        lines = tokenizer.encode_batch_fast([b" ".join(group).decode() for group in groups], add_special_tokens=False)
+        for group, line in zip(groups, lines):
+            ids = np.array(line.ids, dtype)
+            ends = ((np.flatnonzero(ends_word[ids]) + 1) * width).tolist()
+            if len(ends) == len(group):
+                packed = ids.tobytes()
+                yield from (packed[a:b] for a, b in zip([0, *ends], ends))
+            else:                         # a letter that is written as two in lower case
+                yield from each(group)
+
+    def learn(words: set[bytes]) -> dict[bytes, bytes]:
+        # Capitals and punctuation behind a word leave its ids as they are.
+        parts, letters, others = {}, set(), set()
+        for word in words:
+            stem = word.rstrip(PUNCTUATION)
+            if stem.decode().isalpha():
+                parts[word] = stem.lower(), word[len(stem):]
+                letters.add(parts[word][0])
+                others.add(parts[word][1])
+            else:
+                others.add(word)
+        found = {b"": b""}
+        for new, encode_words in ((letters, together), (others, each)):
+            new = list(new.difference(known, found))
+            found.update(zip(new, encode_words(new)))
+        ids = lambda part: known[part] if part in known else found[part]
+        found.update([(word, ids(stem) + ids(tail)) for word, (stem, tail) in parts.items()])
+        return found
+
+    def encode(texts: list[str]) -> list[bytes]:
+        split = [text.encode("utf-8", "replace").split() for text in texts]
+        found = learn(set().union(*[set(words).difference(known) for words in split]))
+        if len(known) < CACHED_WORDS:
+            known.update(found)
+            return [b"".join(map(known.__getitem__, words)) for words in split]
+        return [b"".join([known[w] if w in known else found[w] for w in words]) for words in split]
 
     return encode, dtype
 
@@ -86,9 +118,12 @@ def text_encoder(tokenizer_json: str) -> tuple[Callable[[str], bytes], str]:
 def train_dictionary(docs: DataFrame, tokenizer_json: str) -> bytes:
     """A zstandard dictionary from a bounded sample of short documents."""
     encode, _ = text_encoder(tokenizer_json)
-    sample = (docs.where(F.length("text") <= SAMPLE_CHARS)
-              .orderBy(F.xxhash64("doc_id", "text")).limit(SAMPLE_DOCS).select("text").collect())
-    packed = [ids for row in sample if (ids := encode(row.text))]
+    # Keys are drawn without reading the texts; then only the sample's texts travel.
+    drawn = F.xxhash64("doc_id")
+    last = docs.select(drawn.alias("drawn")).orderBy("drawn").limit(SAMPLE_DOCS).agg(F.max("drawn")).first()[0]
+    chosen = docs.where((drawn <= (last or 0)) & (F.length("text") <= SAMPLE_CHARS))
+    sample = [row.text for row in chosen.select("text").limit(SAMPLE_DOCS).collect()]
+    packed = [ids for ids in encode(sample) if ids]
     if sum(map(len, packed)) < 10 * DICTIONARY_BYTES:      # too little to train on: use it as it is
         return b"".join(packed)[-DICTIONARY_BYTES:]
     return zstandard.train_dictionary(DICTIONARY_BYTES, packed).as_bytes()
@@ -114,13 +149,18 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
         part, first_token = TaskContext.get().partitionId(), 0
         doc_ids, sizes, offsets, payload = [], [], [], bytearray()
 
+        def coded(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
+            for begin in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                ids, texts = (column.to_pylist() for column in batch.slice(begin, TEXTS_AT_ONCE).columns)
+                yield from zip(ids, encode([text or "" for text in texts]))
+
         def block() -> pa.RecordBatch:
             row = [part, first_token, doc_ids[0], doc_ids[-1], digest, doc_ids, sizes, offsets, bytes(payload)]
             return pa.record_batch([pa.array([value], field.type) for value, field in zip(row, schema)], schema)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(text.as_py() or "") + end
+            for doc_id, ids in coded(batch):
+                ids += end
                 doc_ids.append(doc_id)
                 sizes.append(len(ids) // len(end))
                 offsets.append(len(payload))
