@@ -2,17 +2,23 @@
 
 E-mail and IP addresses, payment cards and phone numbers are the protected
 entities. Hiding them is not enough where the words around them occur with
-hardly anyone else, so the corpus is used to tell how much a word discloses:
-
-    disclosure(word, entity) = pointwise information between them
-                               / information of the entity itself
-
-counted in texts. It is 1 when the word only occurs with that entity and 0
-when the two are unrelated. Every word of a text with an entity is scored, also
-when either occurs in that text alone. Since few texts prove little, each word
-counts as if it had been in ``UNSEEN`` more texts without the entity: a word of
-a single text discloses much in a large corpus, and less in a small one. Words
-whose disclosure reaches ``MAX_DISCLOSURE`` become spans too.
+hardly anyone else, so the corpus is used to tell how much a word discloses.
+With p(entity | word) as the share of the word's texts that have the entity, a
+word discloses an entity when
+
+* at most ``MAX_BITS_LEFT`` bits are left to guess: -log2 p(entity | word);
+* it tells at least ``MIN_BITS_TOLD`` bits: log2 p(entity | word) / p(entity),
+  so words do not disclose an address that most texts have anyway;
+* it is in at least ``MIN_TIE`` of the entity's texts, so the rare words of one
+  page do not disclose an address that stands on every page of a site.
+
+Every word of a text with an entity is scored, also when either occurs in that
+text alone. Since few texts prove little, each word counts as if it had been in
+some more texts without the entity: ``UNSEEN_NAME`` for words never written small
+beside an entity, as names are, and ``UNSEEN_WORD`` for others, so a rare word of
+the language is not taken for a name. Unrelated texts change nothing, unless the
+entity is in more than a quarter of all texts. Disclosing words become spans in
+every text that has a protected entity.
 ``sanitise`` replaces entities by their kind and removes such words.
 
 Positions count code points, ends are exclusive. Null texts count as empty.
@@ -34,8 +40,10 @@ CARD = r"[0-9](?:[\x20-]?[0-9]){11,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ["email", "ip", "card", "phone", "term"]
 
-MAX_DISCLOSURE = 0.9
-UNSEEN = 0.5
+MAX_BITS_LEFT = 1.0          # above 1 the search in ``disclosing_words`` would miss pairs
+MIN_BITS_TOLD = 1.0
+MIN_TIE = 0.1
+UNSEEN_NAME, UNSEEN_WORD = 0.5, 3.0
 LETTER = r"[\p{L}\p{M}]"
 BETWEEN_WORDS = r"[^\p{L}\p{M}]+"
 
@@ -66,38 +74,67 @@ def words(text: Column) -> Column:
     return F.filter(F.array_distinct(F.split(text, BETWEEN_WORDS)), lambda word: word != "")
 
 
-def word_spans(text: Column, chosen: Column, known: Column) -> Column:
-    """Spans of the ``chosen`` lower-case words, outside of all entities."""
-    forms = F.filter(words(text), lambda word: F.array_contains(chosen, F.lower(word)))
+def word_spans(text: Column, forms: Column, known: Column) -> Column:
+    """Spans of the words written as in ``forms``, outside of all entities."""
     pattern = F.concat(F.lit(f"(?<!{LETTER})(?:"), F.array_join(forms, "|"), F.lit(f")(?!{LETTER})"))
     return F.filter(match_spans(text, pattern, "term"), lambda w: ~F.exists(
         known, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
 
 
+def same_texts(pairs: DataFrame, item: str, *more: Column) -> DataFrame:
+    """Per ``item`` of (digest, item) the number of its texts, and a hash of
+    their set: items found in the same texts are alike in everything counted.
+    ``more`` are further aggregates to return."""
+    texts = F.struct(F.count("*"), F.bit_xor("digest"), F.bit_xor(F.xxhash64(F.lit(1), "digest")))
+    return pairs.groupBy(item).agg(F.count("*").alias(f"of_{item}"), F.xxhash64(texts).alias(f"{item}_set"), *more)
+
+
 def disclosing_words(texts: DataFrame, found: DataFrame) -> DataFrame:
     """Per text with entities (digest) the words above the disclosure
-    threshold. ``texts`` has every text once; ``found`` has the digest of
-    every text, and the text and known entities of those that have any."""
-    total = float(max(found.agg(F.count_distinct("digest")).first()[0], 2))
+    threshold, as written there. ``texts`` has every text once; ``found`` has
+    the digest of every text, and the text and known entities of those that
+    have any.
+
+    Words found in the same texts are scored as one, and so are entities. An
+    entity that a word discloses is in more than half of the word's texts, and
+    so in one of that half of them with the fewest entities: only there are
+    words and entities paired. A directory of many people thus adds a row per
+    person, not one per name and address.
+    """
+    total = found.agg(F.count_distinct("digest")).first()[0]
     held = found.where(F.col("text").isNotNull())
     entity = held.select("digest", F.explode("known.value").alias("entity")).distinct()
-    # The share of a word's texts that must have the entity, and the number of
-    # texts beyond which a word cannot reach it.
-    share = F.pow(F.col("of_entity") / total, F.lit(1 - MAX_DISCLOSURE))
-    with_entity = (entity.groupBy("entity").agg(F.count("*").alias("of_entity")).where(F.col("of_entity") < total)
-                   .select("entity", share.alias("share"), (F.col("of_entity") / share).alias("most")))
-    most = with_entity.agg(F.max("most")).first()[0] or 0.0
-    with_word = (texts.select(F.explode(words(F.lower("text"))).alias("word"))
-                 .groupBy("word").agg((F.count("*") + UNSEEN).alias("of_word")).where(F.col("of_word") <= most))
+    entity_sets = stored(entity.join(same_texts(entity, "entity"), "entity")
+                         .select("digest", "entity_set", "of_entity").distinct(), "entity_sets")
+    crowd = entity_sets.groupBy("digest").agg(F.floor(F.log2(F.count("*"))).alias("crowd"))
+
     # Of the entities only e-mail addresses have letters.
     outside = F.regexp_replace("text", EMAIL, " ")
-    word = held.select("digest", F.explode(words(F.lower(outside))).alias("word")).distinct()
-    pairs = stored(word.join(with_word, "word").join(entity.join(with_entity, "entity"), "digest")
-                   .where(F.col("of_word") <= F.col("most")), "disclosure_pairs")
-    told = (pairs.groupBy("entity", "word").agg(F.count("*").alias("both"), F.first("of_word").alias("of_word"),
-                                                F.first("share").alias("share"))
-            .where(F.col("both") >= F.col("share") * F.col("of_word")).select("entity", "word"))
-    return pairs.join(told, ["entity", "word"]).groupBy("digest").agg(F.collect_set("word").alias("told"))
+    forms = stored(held.select("digest", F.explode(words(outside)).alias("form")).distinct()
+                   .withColumn("word", F.lower("form")), "words_near_entities")
+    small = (F.col("form") == F.col("word")) & (F.col("form") != F.upper("form"))
+    word = forms.groupBy("digest", "word").agg(F.bool_or(small).alias("small"))
+    unseen = F.when(F.bool_or("small"), UNSEEN_WORD).otherwise(UNSEEN_NAME).alias("unseen")
+    everywhere = (texts.select(F.explode(words(F.lower("text"))).alias("word"))
+                  .groupBy("word").agg(F.count("*").alias("texts")))
+    needed = F.col("everywhere") * 2.0 ** -MAX_BITS_LEFT
+    scored = stored(same_texts(word, "word", unseen).join(everywhere, "word")
+                    .withColumn("everywhere", F.col("texts") + F.col("unseen")).where(F.col("of_word") >= needed)
+                    .withColumn("word_set", F.xxhash64("word_set", "everywhere")), "scored_words")
+    word_sets = stored(word.join(scored, "word").select("digest", "word_set", "of_word", "everywhere").distinct()
+                       .join(crowd, "digest"), "word_sets")
+
+    quiet = word_sets.groupBy("word_set").agg(F.median("crowd").alias("usual"))
+    likely = (word_sets.join(quiet, "word_set").where(F.col("crowd") <= F.col("usual")).join(entity_sets, "digest")
+              .where((F.col("of_entity") >= needed) & (F.col("of_word") >= MIN_TIE * F.col("of_entity")))
+              .select("word_set", "entity_set").distinct())
+    told = (likely.join(word_sets, "word_set").join(entity_sets, ["digest", "entity_set"])
+            .groupBy("word_set", "entity_set", "everywhere", "of_entity").agg(F.count("*").alias("both"))
+            .where((F.col("both") >= needed) & (F.col("both") >= MIN_TIE * F.col("of_entity"))
+                   & (F.col("both") * total >= 2.0 ** MIN_BITS_TOLD * F.col("everywhere") * F.col("of_entity")))
+            .select("word_set").distinct())
+    return (forms.join(scored.join(told, "word_set").select("word"), "word")
+            .groupBy("digest").agg(F.collect_set("form").alias("told")))
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
