@@ -2,14 +2,17 @@
 
 ``LineRuns`` keeps what is known about the lines of a growing corpus as sorted
 runs: Parquet tables with one row per line (a 128-bit hash), the number of
-documents holding it and the largest ``doc_id`` among them. Each new batch is
-reduced to a run of its own at level 0; when a level has ``fan_out`` runs they
-are merged into one run of the next level, so a corpus of n batches has a few
-runs per level and every line is rewritten about log(n) times.
-
-``drop_repeated_lines`` joins documents with the runs once, after the last
-batch: lines found in ``min_docs`` documents or more stay only in the largest
-``doc_id``, which is not known before.
+documents holding it and the largest ``doc_id`` among them. Batches come by
+descending ``doc_id``, so the batch that brings a line first also has the
+document that keeps it. Each new batch is merge-joined with the runs: lines that
+they lack (the anti-join) enter with their largest ``doc_id``, known ones only
+add to the number of documents. The outcome is a run of its own at level 0; when
+a level has ``fan_out`` runs they are merged into one run of the next level, so a
+corpus of n batches has a few runs per level and every line is rewritten about
+log(n) times.
+
+``drop_repeated_lines`` then looks the lines of the documents up: those found in
+``min_docs`` documents or more stay only in the largest ``doc_id``.
 
 Lines are compared without blanks at their ends and with A-Z as a-z, and count
 from ``min_chars`` characters. A null or empty text is one empty line. Rows
@@ -45,17 +48,26 @@ def long_line_hashes(text: Column, min_chars: int = MIN_CHARS) -> Column:
 
 
 class LineRuns:
-    """Sorted runs (line, n_docs, last_doc), by level."""
+    """Sorted runs (line, n_docs, last_doc), by level. Over all runs a line has
+    one row with ``last_doc``; rows of later batches have none."""
 
     def __init__(self, fan_out: int = FAN_OUT):
         self.fan_out = fan_out
         self.levels: list[list[DataFrame]] = []
 
     def add_batch(self, lines: DataFrame) -> None:
-        """Add (doc_id, line) pairs of documents not seen before."""
+        """Add (doc_id, line) pairs of documents below all those added before."""
         run = lines.distinct().groupBy("line").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc"))
+        if any(self.levels):
+            known = reduce(DataFrame.unionByName, self._runs()).where(F.col("last_doc").isNotNull())
+            known = known.select("line", F.lit(True).alias("known")).hint("merge")
+            run = run.join(known, "line", "left").select(
+                "line", "n_docs", F.when(F.col("known").isNull(), F.col("last_doc")).alias("last_doc"))
         self._add(run, 0)
 
+    def _runs(self) -> list[DataFrame]:
+        return [run for level in self.levels for run in level]
+
     def _add(self, run: DataFrame, level: int) -> None:
         if level == len(self.levels):
             self.levels.append([])
@@ -72,7 +84,7 @@ class LineRuns:
 
     def repeated(self, min_docs: int) -> DataFrame:
         """Lines of ``min_docs`` documents or more, and the last document."""
-        runs = [run for level in self.levels for run in level]
+        runs = self._runs()
         known = runs[0] if len(runs) == 1 else self._merged(runs)
         return known.where(F.col("n_docs") >= min_docs).select("line", "last_doc")
 
@@ -80,7 +92,9 @@ class LineRuns:
 def repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int = MIN_CHARS,
                    batches: int = BATCHES) -> DataFrame:
     """Per document the hashes of the lines it must lose: doc_id, lost."""
-    batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches)).alias("batch")
+    shares = [1 - (number + 1) / batches for number in range(batches - 1)]
+    bounds = docs.agg(F.percentile_approx("doc_id", shares).alias("bounds")).first().bounds if shares else None
+    batch = sum([(F.col("doc_id") <= bound).cast("int") for bound in bounds or []], F.lit(0)).alias("batch")
     pairs = docs.where(F.col("doc_id").isNotNull()).select(
         batch, "doc_id", F.explode(long_line_hashes(F.col("text"), min_chars)).alias("line"))
     lines = stored(pairs, "document_lines")
