@@ -3,8 +3,9 @@
 Every benchmark item is cut into windows of ``WINDOW`` consecutive words (an
 item with fewer words is one window). Their hashes form a set that is sent to
 every task, and the windows of all documents that share half a window with the
-benchmark are looked up in it; a second, independent hash confirms each hit. Words are runs of letters, digits and any
-non-ASCII characters, with A-Z read as a-z.
+benchmark are looked up in it; a second, independent hash confirms each hit.
+Words are runs of letters, digits and any non-ASCII characters, with A-Z read as
+a-z.
 
 The set is broadcast up to ``MAX_SENT_WINDOWS`` windows (about 100 MB); with
 more, Spark is left to join the two sides by hash.
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from cinestat.llm.common import ascii_lower, let, read_table
+from cinestat.llm.common import ascii_lower, let, read_table, stored
 
 WINDOW = 10
 MAX_SENT_WINDOWS = 2_000_000
@@ -47,23 +48,29 @@ def item_windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
         "item_id", "w.length", "w.hash", "w.check").distinct()
 
 
-def may_match(words: Column, items: DataFrame, shortest: int) -> Column:
-    """False where ``words`` can hold no window of ``shortest`` words or more.
+def may_match(worded: DataFrame, items: DataFrame, shortest: int) -> DataFrame:
+    """``worded`` without texts that can hold no window of ``shortest`` words
+    or more.
 
     Every such window spans half a window that starts at a multiple of the
-    stride, so only those halves of a text need looking up. With too many
-    halves in the benchmark for a literal set, every text may match.
+    stride, so only those halves of a text need looking up: in a literal set,
+    or by a join where the benchmark has too many halves for one.
     """
     half = (shortest + 1) // 2
     stride = shortest - half + 1
     parts = (items.select(F.explode(windows(text_words(F.col("text")), half)).alias("w"))
-             .select("w.hash").distinct().limit(MAX_FILTER_PARTS + 1).collect())
-    if len(parts) > MAX_FILTER_PARTS:
-        return F.lit(True)
-    hashes = [row.hash for row in parts]
-    return let(words, lambda w: (F.size(w) >= half) & F.exists(
-        F.sequence(F.lit(1), F.greatest(F.size(w) - half + 1, F.lit(1)), F.lit(stride)),
-        lambda i: F.xxhash64(F.slice(w, i, half)).isin(hashes)))
+             .select(F.col("w.hash").alias("part")).distinct())
+    starts = lambda w: F.sequence(F.lit(1), F.greatest(F.size(w) - half + 1, F.lit(1)), F.lit(stride))
+    long_enough = worded.where(F.size("words") >= half)
+    few = parts.limit(MAX_FILTER_PARTS + 1).collect()
+    if len(few) <= MAX_FILTER_PARTS:
+        hashes = [row.part for row in few]
+        return long_enough.where(let(F.col("words"), lambda w: F.exists(
+            starts(w), lambda i: F.xxhash64(F.slice(w, i, half)).isin(hashes))))
+    halves = F.transform(starts(F.col("words")), lambda i: F.xxhash64(F.slice("words", i, half)))
+    found = (long_enough.select("text_hash", F.explode(F.array_distinct(halves)).alias("part"))
+             .join(parts, "part", "left_semi").select("text_hash").distinct())
+    return long_enough.join(found, "text_hash", "left_semi")
 
 
 def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -76,10 +83,11 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> D
     worded = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text_words(F.col("text")).alias("words"))
     every = F.concat(*[windows(F.col("words"), n) for n in sorted(lengths)]) if lengths else windows(F.col("words"), window)
     if lengths:
-        worded = worded.where(may_match(F.col("words"), items, min(lengths)))
+        worded = may_match(worded, items, min(lengths))
     hits = (worded.select("doc_id", "text_hash", F.explode(every).alias("w")).select("doc_id", "text_hash", "w.*")
             .join(F.broadcast(hashes) if few else hashes, ["length", "hash", "check"]))
-    passages = hits.groupBy("doc_id", "text_hash", "length", "hash", "check").agg(F.collect_set("at").alias("places"))
+    passages = stored(hits.groupBy("doc_id", "text_hash", "length", "hash", "check")
+                      .agg(F.collect_set("at").alias("places")), "benchmark_passages")
     covered = (passages.select("doc_id", "text_hash", F.explode("places").alias("at"), "length")
                .select("doc_id", "text_hash", F.explode(F.sequence(F.col("at"), F.col("at") + F.col("length") - 1)).alias("word"))
                .distinct().groupBy("doc_id", "text_hash").agg(F.count("*").alias("n_hit")))
