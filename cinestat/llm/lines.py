@@ -17,7 +17,7 @@ log(n) times.
 Lines are compared without blanks at their ends and with A-Z as a-z, and count
 from ``min_chars`` characters. A null or empty text is one empty line. Rows
 sharing a ``doc_id`` are parts of one document; rows without one are neither
-counted nor changed. Batches must not share documents.
+counted nor changed. Batches must not share documents; ids are numbers.
 """
 
 from __future__ import annotations
