@@ -11,7 +11,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cinestat import schemas, streaming
+from cinestat import jobs, schemas, streaming
 from cinestat.plans import analyses, ratings as ratings_plans, timeseries
 from cinestat.sources import read_table
 from cinestat.sources.feed import parse_feed
@@ -228,3 +228,21 @@ def test_rows_later_than_the_watermark_are_dropped(spark, tmp_path):
         streaming.run_to_end(streaming.start_daily_rating_counts_watermarked(streaming.rating_stream(spark, landing), out, chk))
     got = {(r.day - dt.date(1970, 1, 1)).days: (r.rating_count, r.avg_rating) for r in spark.read.parquet(out).collect()}
     assert got == {100: (1, 4.0), 102: (1, 1.0), 103: (1, 4.0)}
+
+
+@pytest.fixture(scope="module")
+def tables_in_parts(spark, data_root, tmp_path_factory):
+    """The sf0.001 tables, each as a folder of part files."""
+    folder = str(tmp_path_factory.mktemp("parts"))
+    for name in ("ratings", "movies", "movie_genres"):
+        read_table(spark, os.path.join(data_root, "sf0.001"), name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", [
+    "daily_rating_counts_stream", "ratings_stream_deduplicated",
+])
+def test_streamed_tables_may_be_folders_of_part_files(spark, data_root, tables_in_parts, job):
+    run = getattr(jobs, job)
+    got = normalise(run(spark, tables_in_parts).collect())
+    assert got and got == normalise(run(spark, os.path.join(data_root, "sf0.001")).collect())
