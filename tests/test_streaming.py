@@ -245,6 +245,7 @@ def tables_in_parts(spark, data_root, tmp_path_factory):
     "genre_rating_summary_stream",
     "hourly_top_movies_stream",
     "ratings_near_release_stream",
+    "users_above_rating_pct_stream",
 ])
 def test_streamed_tables_may_be_folders_of_part_files(spark, data_root, tables_in_parts, job):
     run = getattr(jobs, job)
