@@ -9,6 +9,8 @@ from pyspark.sql import Window, functions as F
 from cinestat.operators import (
     percent_rank_by_range, share_of_groups, top_n_per_group, top_ties_per_group,
 )
+from cinestat.operators import skew
+from cinestat.plans.genres import genre_user_stats
 
 
 def made_up_rows(n=400, seed=3):
@@ -64,3 +66,15 @@ def test_salted_join_equals_plain_join(spark):
         got = sorted(tuple(r) for r in salted_join(f, d, "k", ["u"], salts).select("k", "u", "v", "g").collect())
         want = sorted(tuple(r) for r in f.join(d, "k").select("k", "u", "v", "g").collect())
         assert got == want
+
+
+def test_genre_counts_are_dealt_out_by_the_size_of_the_table(spark, monkeypatch):
+    # Made-up ratings of two movies by a hundred users.
+    ratings = spark.createDataFrame([(u, m, float(m), 0) for u in range(100) for m in (1, 2)],
+                                    "user_id long, movie_id long, rating double, rated_at long")
+    pairs = spark.createDataFrame([(1, "a"), (2, "a"), (2, "b")], "movie_id long, genre string")
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    for counted in (genre_user_stats(ratings, pairs),):
+        assert counted.rdd.getNumPartitions() == 20
+        assert {(r.genre, r.user_id): r.rating_count for r in counted.collect()} == {
+            (g, u): n for u in range(100) for g, n in (("a", 2), ("b", 1))}
