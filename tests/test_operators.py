@@ -10,6 +10,7 @@ from cinestat.operators import (
     percent_rank_by_range, share_of_groups, top_n_per_group, top_ties_per_group,
 )
 from cinestat.operators import skew
+from cinestat.plans.analyses import genre_user_counts
 from cinestat.plans.genres import genre_user_stats
 
 
@@ -74,7 +75,7 @@ def test_genre_counts_are_dealt_out_by_the_size_of_the_table(spark, monkeypatch)
                                     "user_id long, movie_id long, rating double, rated_at long")
     pairs = spark.createDataFrame([(1, "a"), (2, "a"), (2, "b")], "movie_id long, genre string")
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
-    for counted in (genre_user_stats(ratings, pairs),):
+    for counted in (genre_user_counts(ratings, pairs), genre_user_stats(ratings, pairs)):
         assert counted.rdd.getNumPartitions() == 20
         assert {(r.genre, r.user_id): r.rating_count for r in counted.collect()} == {
             (g, u): n for u in range(100) for g, n in (("a", 2), ("b", 1))}
