@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from cinestat.llm.common import stored
 
 
+def fewer_links(links: DataFrame) -> DataFrame:
+    """Links with the same connections, about one per node of a dense group.
+
+    Where a node has several smaller neighbours, it keeps the link with the
+    smallest, and the others are linked with that one instead. Nodes of a group
+    share most of their neighbours, so these links are mostly the same.
+    """
+    down = links.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    smallest = down.withColumn("least", F.min("b").over(Window.partitionBy("a")))
+    return (smallest.select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
+            .where(F.col("a") != F.col("b")).distinct())
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (columns a and b), the
     component being its smallest node.
@@ -16,8 +30,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     shuffled, so a node with very many links is no burden, and each round is
     written to the shared work folder. It ends when a round changes nothing.
     """
-    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    links = stored(both.where(F.col("a") != F.col("b")).distinct(), "links")
+    # Each link stands there once, from its greater node.
+    ends = F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+    links = stored(fewer_links(links).select(F.inline(F.array(*ends))), "links")
     known = stored(links.groupBy("a").agg(F.least("a", F.min("b")).alias("root")).select(
         F.col("a").alias("node"), "root"), "components")
     while True:
