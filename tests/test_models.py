@@ -99,6 +99,18 @@ def test_taste_clusters_assign_every_rater_once(spark, data_root):
     assert all(0 <= r.cluster < 8 for r in got)
 
 
+def test_taste_clusters_count_each_rating_once_per_genre_and_store_the_shares(spark):
+    # Ratings made up for the test, with a repeated rating and a repeated genre pair.
+    ratings = spark.createDataFrame([(1, 10, 3.0, 0), (1, 10, 3.0, 0), (1, 11, 2.0, 0), (2, 11, 5.0, 0), (3, 12, 1.0, 0), (2, 10, None, 0)],
+                                    "user_id long, movie_id long, rating double, rated_at long")
+    genres = spark.createDataFrame([(10, "drama"), (10, "Drama"), (10, "Drama"), (11, "Drama")], "movie_id long, genre string")
+    shares, names = models.genre_shares(ratings, genres)
+    assert names == ["Drama", "drama"]
+    assert sorted(tuple(r) for r in shares.collect()) == [(1, 5, 0.6, 0.4), (2, 1, 1.0, 0.0)]
+    clustered = models.fit_taste_clusters(shares, ["g0", "g1"], k=2)[1]
+    assert "Join" not in clustered._jdf.queryExecution().executedPlan().toString()
+
+
 def test_biases_that_do_not_converge_are_an_error(spark):
     rows = [(u, m, float((u * m) % 5 + 1), 1) for u in range(12) for m in range(9) if (u + m) % 3]
     ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_at long")
