@@ -1,17 +1,17 @@
 """Time series over rating times: sessions, running totals, rolling means.
 
-Windows here are never partitioned by a user or movie over raw rows,
-because one user or movie may hold a large share of all ratings. Ratings
-are first reduced per (movie, day) or per (user, time bucket), and windows
-run over those rows, at most one per day or bucket, so every window
-partition has a size bounded by the calendar, not by the data.
+Windows here are never partitioned by a user or movie alone over raw rows,
+because one user or movie may hold a large share of all ratings. They run
+over rows reduced per (movie, day), or over raw rows of one user and day or
+one movie and hour.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec, functions as F
 
 from cinestat.functions import utc_day
+from cinestat.operators import tasks_for
 
 
 def daily_movie_ratings(ratings: DataFrame) -> DataFrame:
@@ -64,40 +64,55 @@ def user_rating_sessions(ratings: DataFrame, gap: int = 1800) -> DataFrame:
     """Each user's rating sessions: maximal runs of ratings in which each
     time is at most ``gap`` seconds after the previous one.
 
-    Sessions are found without ordering a user's raw rows in one task. Cut
-    time into ``gap``-second buckets: two times in one bucket are less than
-    ``gap`` apart, so a session can only start at the first time of a
-    bucket, and it does exactly when the user has no rating in the previous
-    bucket or the gap from that bucket's last time is over ``gap``. So:
+    Ratings are dealt out by user and stretch of ``48 * gap`` seconds (a day), so a
+    very active user is spread over many tasks:
 
-    1. ratings reduce (map-side) to one row per (user, bucket) with its
-       first and last time;
-    2. one window over each user's buckets (at most one row per bucket, a
-       size bounded by the calendar, not by the data) marks the buckets
-       that start a session and carries the latest start forward;
-    3. raw rows join their bucket's session start and aggregate per session.
+    1. a window inside each stretch cuts its ratings into sessions;
+    2. a session that neither starts nor ends within ``gap`` of an end of its
+       stretch is complete;
+    3. the few others keep their movies and are joined to their neighbours by a
+       window over each user's sessions of that kind.
 
     The result does not depend on the order in which rows arrive.
     """
-    rows = (ratings.where(F.col("rated_at").isNotNull())
-                   .select("user_id", "movie_id", "rated_at",
-                           ((F.col("rated_at") - F.pmod("rated_at", F.lit(gap))) / F.lit(gap))
-                           .cast("bigint").alias("bucket")))
-    buckets = rows.groupBy("user_id", "bucket").agg(
-        F.min("rated_at").alias("first"), F.max("rated_at").alias("last"))
-    by_bucket = Window.partitionBy("user_id").orderBy("bucket")
-    starts_here = (F.lag("bucket").over(by_bucket).isNull()
-                   | (F.lag("bucket").over(by_bucket) != F.col("bucket") - 1)
-                   | (F.col("first") - F.lag("last").over(by_bucket) > F.lit(gap)))
-    carried = by_bucket.rowsBetween(Window.unboundedPreceding, 0)
-    sessions = (buckets.withColumn("start", F.when(starts_here, F.col("first")))
-                       .withColumn("session_start", F.last("start", ignorenulls=True).over(carried))
-                       .select("user_id", "bucket", "session_start"))
-    return (rows.join(sessions, ["user_id", "bucket"])
-                .groupBy("user_id", "session_start")
-                .agg(F.max("rated_at").alias("session_end"),
-                     F.count(F.lit(1)).alias("rating_count"),
-                     F.count_distinct("movie_id").alias("movie_count")))
+    stretch = 48 * gap
+    rows = (ratings.where(F.col("rated_at").isNotNull() & F.col("user_id").isNotNull())
+                   .select("user_id", "movie_id", "rated_at", F.floor(F.col("rated_at") / stretch).alias("stretch"))
+                   .repartition(tasks_for(ratings), "user_id", "stretch"))
+    inside = Window.partitionBy("user_id", "stretch")
+    sizes = [F.max("rated_at").alias("session_end"), F.count(F.lit(1)).alias("rating_count")]
+
+    def near_an_end(first: str, last: str) -> Column:
+        return ((F.col(first) - F.col("stretch") * stretch < gap)
+                | ((F.col("stretch") + 1) * stretch - F.col(last) <= gap))
+
+    def parts(of: DataFrame) -> GroupedData:
+        return (_with_session_start(of, inside.orderBy("rated_at"), "rated_at", "rated_at", gap)
+                .groupBy("user_id", "stretch", "session_start"))
+
+    complete = (parts(rows).agg(*sizes, F.count_distinct("movie_id").alias("movie_count"))
+                           .where(~near_an_end("session_start", "session_end")).drop("stretch"))
+    maybe_cut = (rows.withColumn("__near", F.max(near_an_end("rated_at", "rated_at")).over(inside))
+                     .where("__near").drop("__near"))
+    cut = (parts(maybe_cut).agg(*sizes, F.collect_set("movie_id").alias("movies"))
+                           .where(near_an_end("session_start", "session_end"))
+                           .withColumnRenamed("session_start", "part_start"))
+    joined = (_with_session_start(cut, Window.partitionBy("user_id").orderBy("part_start"), "part_start", "session_end", gap)
+              .groupBy("user_id", "session_start")
+              .agg(F.max("session_end").alias("session_end"), F.sum("rating_count").alias("rating_count"),
+                   F.size(F.array_distinct(F.flatten(F.collect_list("movies")))).cast("bigint").alias("movie_count")))
+    return complete.select(*joined.columns).unionByName(joined)
+
+
+def _with_session_start(rows: DataFrame, in_order: WindowSpec, start: str, end: str, gap: int) -> DataFrame:
+    """``rows`` with the ``session_start`` of their run: a run ends where the next
+    ``start`` is more than ``gap`` after the ``end`` before it."""
+    before = F.lag(end).over(in_order)
+    first = F.when(before.isNull() | (F.col(start) - before > gap), F.col(start))
+    return (rows.withColumn("__first", first)
+                .withColumn("session_start", F.last("__first", ignorenulls=True).over(
+                    in_order.rowsBetween(Window.unboundedPreceding, 0)))
+                .drop("__first"))
 
 
 USER_RATING_SESSIONS_SQL = """

@@ -52,6 +52,19 @@ def test_sessions_on_table(spark, data_root):
     assert got == brute_sessions([tuple(r) for r in ratings.collect()])
 
 
+def test_sessions_across_days_with_at_most_three_shuffles(spark):
+    # Ratings made up for the test: one session lasts over three days, others end or start at midnight.
+    day = 86400
+    rows = [(1, t % 7, 3.0, t) for t in range(day // 2, 3 * day + 5000, 1700)]
+    rows += [(2, 1, 3.0, day - 1), (2, 1, 3.0, day + 1799), (3, 1, 3.0, day - 1), (3, 2, 3.0, day + 1800),
+             (4, 1, 3.0, day), (4, 2, 3.0, day - 1800), (4, 3, 3.0, 2 * day - 1801), (4, 3, 3.0, 2 * day)]
+    df = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_at long")
+    sessions = timeseries.user_rating_sessions(df)
+    assert sorted(tuple(r) for r in sessions.collect()) == brute_sessions(rows)
+    plan = sessions._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count(" Exchange hashpartitioning") <= 3
+
+
 def test_running_and_rolling(spark, data_root):
     ratings = read_table(spark, os.path.join(data_root, "sf0.001"), "ratings")
     rows = [r for r in ratings.collect() if r.rating is not None and r.rated_at is not None]
