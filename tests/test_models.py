@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from cinestat import jobs
-from cinestat.plans import models
+from cinestat.plans import models, rating_blocks
 from cinestat.sources import read_table
 
 
@@ -128,3 +128,19 @@ def test_factor_model_takes_ids_beyond_32_bits(spark):
     got = model.predict(test.select("user_id", "movie_id").unionByName(unseen)).collect()
     assert {r.user_id for r in got} == {far + u for u in range(6)} | {1}
     assert all(0.5 <= r.predicted <= 5.0 for r in got)
+
+
+def test_passes_over_packed_ratings_shuffle_values_of_movies_only(spark, monkeypatch):
+    monkeypatch.setattr(rating_blocks, "ROWS_PER_TASK", 10)      # several chunks, parts and blocks
+    monkeypatch.setattr(rating_blocks, "MOVIES_PER_BLOCK", 4)
+    rows = [(u, m, float((u * m) % 5 + 1)) for u in range(12) for m in range(9) if (u + m) % 3] * 2
+    packed, movies = rating_blocks.pack_ratings(spark.createDataFrame(rows, "user_id long, movie_id long, rating double"), len(rows))
+    total = packed.per_movie(movies, "s", lambda c, s: c.per_user(s))
+    plan = total._jdf.queryExecution().executedPlan().toString()
+    passes = plan[:plan.index("InMemoryRelation")]
+    assert "Exchange" not in passes[passes.index("FlatMapCoGroupsInPandas"):]
+    sums = {m: sum(r for _, o, r in rows if o == m) for m in range(9)}
+    of_user = {u: sum(sums[m] for o, m, _ in rows if o == u) for u in range(12)}
+    got = {r.movie_id: r.total for r in total.join(movies, "movie_no").collect()}
+    assert got == {m: sum(of_user[u] for u, o, _ in rows if o == m) for m in range(9)}
+    packed.rows.unpersist()
