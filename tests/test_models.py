@@ -144,3 +144,13 @@ def test_passes_over_packed_ratings_shuffle_values_of_movies_only(spark, monkeyp
     got = {r.movie_id: r.total for r in total.join(movies, "movie_no").collect()}
     assert got == {m: sum(of_user[u] for u, o, _ in rows if o == m) for m in range(9)}
     packed.rows.unpersist()
+
+
+def test_latest_rating_split_shuffles_the_ratings_once(spark):
+    # Ratings made up for the test: user 1 rated the latest movie twice, user 2 too few movies.
+    rows = [(1, m, 3.0, m) for m in (1, 2, 3, 4, 4)] + [(2, 1, 2.0, 1), (2, 2, 2.0, 2), (1, 9, 7.0, 9), (1, 9, 3.0, None)]
+    train, test = models.latest_rating_split(spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_at long"))
+    plan = train._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 1
+    assert [tuple(r) for r in test.collect()] == [(1, 4, 3.0, 4)]
+    assert sorted(tuple(r) for r in train.collect()) == [(1, m, 3.0, m) for m in (1, 2, 3, 4)] + [(2, 1, 2.0, 1), (2, 2, 2.0, 2)]
