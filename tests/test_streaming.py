@@ -16,6 +16,7 @@ from cinestat.plans import analyses, ratings as ratings_plans, timeseries
 from cinestat.sources import read_table
 from cinestat.sources.feed import parse_feed
 from cinestat.streaming.ingest import read_ingested
+from cinestat.streaming.state import totals_with_previous
 from tests.conftest import normalise
 
 CHUNKS = 4
@@ -71,6 +72,28 @@ def test_users_share_stream_equals_batch(spark, arrivals, tmp_path):
     assert normalise(got) == normalise(analyses.users_above_rating_pct(all_rows).collect())
 
 
+def test_running_totals_of_neighbouring_keys_share_a_state_entry(spark, tmp_path):
+    # Ratings made up for the test: users 0 to 63 beside a negative, a very large and a missing id.
+    large = 2**62 + 5
+    batches = [[(u, 2.0) for u in range(64)] + [(-1, 1.0), (large, float("nan")), (None, 3.0), (None, 1.0), (7, None)],
+               [(7, 4.0), (7, 0.5), (-1, 3.0), (large, 2.0), (None, 5.0), (64, 1.0)]]
+    landing, chk = (str(tmp_path / n) for n in ("landing", "chk"))
+    got, entries = [], []
+    for rows in batches:
+        spark.createDataFrame([(u, 1, r, 0) for u, r in rows], schemas.RATINGS).coalesce(1).write.mode("append").parquet(landing)
+        stream = streaming.rating_stream(spark, landing).where("rating IS NOT NULL")
+        query = (totals_with_previous(stream, ["user_id"], "rating").writeStream.outputMode("update")
+                 .option("checkpointLocation", chk).trigger(availableNow=True)
+                 .foreachBatch(lambda batch, _: got.append({r.user_id: tuple(r)[1:] for r in batch.collect()})).start())
+        streaming.run_to_end(query)
+        entries.append(query.lastProgress.stateOperators[0].numRowsTotal)
+    assert got[0] == {u: (0, 0.0, 1, 2.0) for u in range(64)} | {
+        -1: (0, 0.0, 1, 1.0), large: (0, 0.0, 1, 0.0), None: (0, 0.0, 2, 4.0)}
+    assert got[1] == {7: (1, 2.0, 3, 6.5), -1: (1, 1.0, 2, 4.0), large: (1, 0.0, 2, 2.0),
+                      None: (2, 4.0, 3, 9.0), 64: (0, 0.0, 1, 1.0)}
+    assert entries == [4, 5]
+
+
 def test_deduplicated_stream_emits_each_distinct_row_once(spark, arrivals, tmp_path):
     _, _, chunks = arrivals
     all_rows = chunks[0]
