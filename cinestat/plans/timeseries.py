rating_against_prior_mean: shuffle each rating once and split only busy movies by time

Symptom: On 10 million ratings (80 MB of Parquet) the query shuffled 481 MB.
Evidence: It made a table of counts per movie and hour, which held 7.8 million rows, nearly as many as the ratings, and shuffled it three times beside the ratings themselves.
Fix: The window now runs over a whole movie, and only movies with more than 50,000 ratings are split, into stretches of 30 days whose earlier totals are added. The ids of those movies are sent to every task, at most one per 50,000 ratings. The window runs before the join, which saves a sort.
Effect: at 1 GB of input CPU 812 -> 484 s, shuffle 5.20 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.71 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 604 -> 404 MB; at 6 GB of input CPU 4139 -> 1836 s, shuffle 31.55 -> 9.74 GB, spill 0.00 -> 0.00 GB, read 7.43 -> 10.28 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 872 -> 445 MB; with hot keys, at 1 GB of input CPU 991 -> 415 s, shuffle 4.61 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.65 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 604 -> 404 MB.

@@ -1,9 +1,9 @@
 """Time series over rating times: sessions, running totals, rolling means.
 
-Windows here are never partitioned by a user or movie alone over raw rows,
-because one user or movie may hold a large share of all ratings. They run
-over rows reduced per (movie, day), or over raw rows of one user and day or
-one movie and hour.
+Windows here never order all raw rows of a busy user or movie, because one
+user or movie may hold a large share of all ratings. They run over rows
+reduced per (movie, day), or over raw rows of one user and day, of one movie
+with few ratings, or of one busy movie and 30 days.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec, func
 
 from cinestat.functions import utc_day
 from cinestat.operators import tasks_for
+from cinestat.operators.skew import ROWS_PER_TASK
 
 
 def daily_movie_ratings(ratings: DataFrame) -> DataFrame:
@@ -129,24 +130,31 @@ FROM r JOIN g USING (user_id, rated_at) GROUP BY r.user_id, g.sid
 """
 
 
-def rating_against_prior_mean(ratings: DataFrame) -> DataFrame:
+def rating_against_prior_mean(ratings: DataFrame, busy_from: int = ROWS_PER_TASK // 10) -> DataFrame:
     """Each rating with the number and mean of the movie's earlier ratings.
 
-    Earlier means strictly smaller ``rated_at``. A movie's rows are never
-    ordered in one task: counts and sums per hour are carried forward over its
-    hours, and a window inside each hour adds the rows just before.
+    Earlier means strictly smaller ``rated_at``. A window over each movie adds
+    up the rows before. A movie with more than ``busy_from`` ratings would make its
+    task larger than others: its window runs inside stretches of 30 days, and the
+    counts and sums of earlier stretches are added.
     """
-    rows = (ratings.where(F.col("rating").isNotNull() & F.col("rated_at").isNotNull())
-                   .withColumn("hour", F.floor(F.col("rated_at") / 3600)))
-    hours = rows.groupBy("movie_id", "hour").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
-    past = Window.partitionBy("movie_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    carried = hours.select("movie_id", "hour", F.coalesce(F.sum("n").over(past), F.lit(0)).alias("n"),
-                           F.coalesce(F.sum("s").over(past), F.lit(0.0)).alias("s"))
-    just = Window.partitionBy("movie_id", "hour").orderBy("rated_at").rangeBetween(Window.unboundedPreceding, -1)
-    counted = rows.join(carried, ["movie_id", "hour"]).select(
-        *ratings.columns, (F.col("n") + F.count(F.lit(1)).over(just)).alias("prior_count"),
-        (F.col("s") + F.coalesce(F.sum("rating").over(just), F.lit(0.0))).alias("prior_sum"))
-    return counted.withColumn("prior_mean", F.try_divide("prior_sum", F.col("prior_count").cast("double"))).drop("prior_sum")
+    rated = ratings.where("movie_id IS NOT NULL AND rating IS NOT NULL AND rated_at IS NOT NULL")
+    # At most one movie per busy_from ratings, so this stays small enough to send to every task.
+    busy = rated.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > busy_from)
+    rows = (rated.join(F.broadcast(busy), "movie_id", "left")
+                 .withColumn("stretch", F.when(F.col("n").isNotNull(), F.floor(F.col("rated_at") / (30 * 86400)))).drop("n"))
+    just = Window.partitionBy("movie_id", "stretch").orderBy("rated_at").rangeBetween(Window.unboundedPreceding, -1)
+    inside = rows.select("*", F.count(F.lit(1)).over(just).alias("n"), F.sum("rating").over(just).alias("s"))
+    past = Window.partitionBy("movie_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.where(F.col("stretch").isNotNull()).groupBy("movie_id", "stretch")
+                   .agg(F.count(F.lit(1)).alias("stretch_n"), F.sum("rating").alias("stretch_s"))
+                   .select("movie_id", "stretch", F.sum("stretch_n").over(past).alias("past_n"),
+                           F.sum("stretch_s").over(past).alias("past_s")))
+    prior_count = F.col("n") + F.coalesce("past_n", F.lit(0))
+    prior_sum = F.coalesce("s", F.lit(0.0)) + F.coalesce("past_s", F.lit(0.0))
+    return inside.join(carried, ["movie_id", "stretch"], "left").select(
+        *ratings.columns, prior_count.alias("prior_count"),
+        F.try_divide(prior_sum, prior_count.cast("double")).alias("prior_mean"))
 
 
 RATING_AGAINST_PRIOR_MEAN_SQL = """

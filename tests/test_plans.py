@@ -29,6 +29,17 @@ def plan(df) -> str:
     return out.getvalue()
 
 
+def shuffled_rows(node) -> int:
+    """Rows that the exchanges at and below ``node`` of an executed plan wrote."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_rows(node.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_rows(node.plan())
+    written = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return written + sum(shuffled_rows(node.children().apply(i)) for i in range(node.children().size()))
+
+
 def all_plans(t):
     m, g, r = t["movies"], t["movie_genres"], t["ratings"]
     return {
@@ -82,6 +93,12 @@ def test_tied_top_raters_leave_ratings_in_place(t):
     assert not re.search(r"hashpartitioning\(user_id", text)
 
 
+def test_prior_means_shuffle_little_beside_the_ratings(t):
+    df = timeseries.rating_against_prior_mean(t["ratings"], busy_from=5000)
+    n = len(df.collect())
+    assert n < shuffled_rows(df._jdf.queryExecution().executedPlan()) < 1.1 * n
+
+
 def test_catalogue_changes_shuffle_once(t):
     text = plan(catalogue_changes.catalogue_changes(t["movies"], t["movies"].limit(5)))
     by_movie = re.findall(r"Arguments: hashpartitioning\((.*?),", text)

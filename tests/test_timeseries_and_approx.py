@@ -10,6 +10,7 @@ import pytest
 
 from cinestat.plans import approx, timeseries
 from cinestat.sources import read_table
+from tests.conftest import normalise
 
 # Rating times made up for the test: gaps of exactly 1800 and 1801 seconds,
 # equal times, an out-of-order arrival, a NULL time and sessions that cross
@@ -87,6 +88,23 @@ def test_running_and_rolling(spark, data_root):
         assert rolling[key].window_avg == pytest.approx(sum(window) / len(window))
 
 
+@pytest.mark.parametrize("busy_from", [0, 3, 100])
+def test_prior_mean_of_quiet_and_busy_movies(spark, busy_from):
+    # Ratings made up for the test: equal times, a repeated row, times before 1970 and months apart, missing values.
+    day = 86400
+    rows = [(1, 10, 4.0, 0), (2, 10, 2.0, 0), (2, 10, 2.0, 0), (3, 10, 5.0, 1), (4, 10, 1.0, 30 * day), (5, 10, 3.0, 200 * day),
+            (6, 10, 2.5, -1), (7, 10, None, 5), (8, 10, 3.0, None), (1, 11, 3.5, 7), (2, 11, 1.5, 90 * day), (9, None, 2.0, 3)]
+    table = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_at long")
+    want = []
+    used = [r for r in rows if None not in r]
+    for row in used:
+        before = [r[2] for r in used if r[1] == row[1] and r[3] < row[3]]
+        want.append((*row, len(before), sum(before) / len(before) if before else None))
+    got = timeseries.rating_against_prior_mean(table, busy_from)
+    assert got.columns == [*table.columns, "prior_count", "prior_mean"]
+    assert normalise(got.collect()) == normalise(want)
+
+
 @pytest.fixture(scope="module")
 def sf001(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
