@@ -130,6 +130,21 @@ def test_hourly_top_movies_stream(spark, arrivals, tmp_path):
     assert sorted(got_rows) == sorted(want)
 
 
+def test_hourly_top_movies_keep_the_newest_count_of_each_movie(spark, tmp_path):
+    # Ratings made up for the test, as {(hour, movie): ratings} of each batch: a movie and a missing id overtake
+    # earlier ones, others tie with them, and hours are left alone by later batches.
+    batches = [{(0, 1): 3, (0, 2): 2, (0, None): 2, (0, 4): 1, (1, 7): 1},
+               {(0, None): 2, (0, 4): 1, (0, 5): 2, (0, 6): 2, (0, 7): 2, (0, 8): 2},
+               {(1, 3): 2, (1, 7): 1, (1, 8): 3, (2, 9): 1}]
+    out, chk, landing = (str(tmp_path / n) for n in ("out", "chk", "landing"))
+    chunks = [spark.createDataFrame([(u, movie, 3.0, hour * 3600 + u) for (hour, movie), n in batch.items() for u in range(n)],
+                                    schemas.RATINGS) for batch in batches]
+    feed_all(spark, None, chunks, streaming.start_hourly_top_movies, out, chk, landing)
+    got = streaming.latest_result(spark, out).selectExpr("unix_seconds(hour_start) / 3600", "rank", "movie_id", "rating_count")
+    assert normalise(got.collect()) == normalise(
+        [(0, 1, None, 4), (0, 2, 1, 3), (0, 3, 2, 2), (1, 1, 8, 3), (1, 2, 3, 2), (1, 3, 7, 2), (2, 1, 9, 1)])
+
+
 def test_late_rows_are_flagged_against_earlier_arrivals(spark, tmp_path):
     # Ratings made up for the test: times in arrival order with two late rows.
     times = [100, 200, 300, 90_000, 90_100, 1_000, 90_200, 200_000, 100_000, 200_100]
